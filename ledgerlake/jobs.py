@@ -370,3 +370,53 @@ def fraud_weight_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merchant_daily_distinct_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.merchant_daily_distinct_accounts_approx(_layers(spark, base_dir).fact)
+
+
+# Files and streams -----------------------------------------------------------
+
+def daily_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export silver transactions as daily CSV folders and count what reads back per day."""
+    from ledgerlake.sources.csv import export_daily_csv, read_daily_csv
+
+    store = _store(spark, "daily-csv-export")
+    silver_txn = store.overwrite(_layers(spark, base_dir).silver_transactions, "silver", "transactions")
+    folder = store.path("export", "transactions_by_day")
+    export_daily_csv(silver_txn, folder)
+    return read_daily_csv(spark, folder).groupBy("day").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _stream(spark: SparkSession, base_dir: str, layer: str, name: str, publisher) -> DataFrame:
+    from ledgerlake.sources.tables import BRONZE_FILE
+    from ledgerlake.streaming.merge import stream_table
+
+    store = _store(spark, f"stream-{name}")
+    layers = _layers(spark, base_dir)
+    return stream_table(
+        store, base_dir, layers.bronze["transactions"].schema,
+        layer, name, publisher(store, layers),
+        file_pattern=BRONZE_FILE.format(entity="transactions"),
+    )
+
+
+def stream_silver_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ledgerlake.streaming.merge import publish_silver
+
+    return _stream(spark, base_dir, "silver", "transactions", lambda store, _: publish_silver(store))
+
+
+def stream_fraud_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ledgerlake.streaming.merge import publish_fraud_summary
+
+    return _stream(
+        spark, base_dir, "gold", "fraud_summary",
+        lambda store, layers: publish_fraud_summary(store, layers.silver_merchants),
+    )
+
+
+def stream_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ledgerlake.streaming.merge import publish_fact
+
+    return _stream(
+        spark, base_dir, "gold", "fact_transactions",
+        lambda store, layers: publish_fact(store, layers.silver_merchants),
+    )
