@@ -31,7 +31,10 @@ from ledgerlake.schemas import HISTORY_COLUMNS, INGESTED_AT, TRACKED_ACCOUNT_COL
 
 KEY = "account_id"
 ROW_FIELDS = HISTORY_COLUMNS[:9]
-_NULL_DATE = F.lit(None).cast("date")
+
+
+def _null_date():
+    return F.lit(None).cast("date")
 
 
 def prepare_snapshots(bronze_accounts: DataFrame, key: str = KEY) -> DataFrame:
@@ -81,7 +84,7 @@ def _fold(elements: DataFrame, key: str, tracked, null_safe: bool) -> DataFrame:
     first = F.element_at(F.col("es"), 1)
     init = F.struct(
         current(first).alias("cur"),
-        F.filter(F.array(version(first, _NULL_DATE)), lambda v: F.lit(False)).alias("done"),
+        F.filter(F.array(version(first, _null_date())), lambda v: F.lit(False)).alias("done"),
     )
 
     def merge(acc: Column, x: Column) -> Column:
@@ -92,7 +95,7 @@ def _fold(elements: DataFrame, key: str, tracked, null_safe: bool) -> DataFrame:
         return F.when(_changed(acc["cur"]["row"], x["row"], tracked, null_safe), opened).otherwise(acc)
 
     def finish(acc: Column) -> Column:
-        return F.array_append(acc["done"], version(acc["cur"], _NULL_DATE))
+        return F.array_append(acc["done"], version(acc["cur"], _null_date()))
 
     rest = F.slice(F.col("es"), 2, F.greatest(F.size("es") - 1, F.lit(0)))
     versions = grouped.select(F.explode(F.aggregate(rest, init, merge, finish)).alias("v"))
@@ -132,7 +135,7 @@ def initial_load(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col(INGESTED_AT) == F.lit(first)).select(
         *ROW_FIELDS,
         F.col("as_of").alias("effective_start_date"),
-        _NULL_DATE.alias("effective_end_date"),
+        _null_date().alias("effective_end_date"),
         F.lit(True).alias("is_current"),
     )
 
