@@ -21,9 +21,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.schemas import FACT_COLUMNS
+from ledgerlake.sources.tables import path_exists
 
 KEY = "transaction_id"
 TS = "transaction_timestamp"
@@ -81,10 +81,9 @@ class FactTable:
         return f"{self.path}/load_seq={seq}"
 
     def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self._log_path):
             return None
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
 
     def state(self) -> tuple[int, int | None, object, int]:
         """(newest load, first live load, watermark, rows written since it).

@@ -23,6 +23,21 @@ from pyspark.sql.utils import AnalysisException
 BRONZE_FILE = "bronze_{entity}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists: a file-system check for ``file:`` paths
+    (and plain paths in a local session), otherwise an attempt to read its schema."""
+    local = local_path(path) if spark.sparkContext.master.startswith("local") else None
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+    if local is not None:
+        return os.path.exists(local)
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_bronze(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
     """A landed bronze table (``customers``, ``accounts``, ``merchants`` or ``transactions``)."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{BRONZE_FILE.format(entity=entity)}")
@@ -87,11 +102,7 @@ class TableStore:
         return self.spark.read.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(layer, name))
 
     # Versioned tables, for tables a job reads and rewrites.
     def _log(self, layer: str, name: str) -> str:
@@ -104,11 +115,7 @@ class TableStore:
         return row[0]
 
     def exists_log(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._log(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self._log(layer, name))
 
     def write_version(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Write ``df`` as the next version, then make it live."""
