@@ -159,42 +159,47 @@ def signal_cells(signals: DataFrame) -> DataFrame:
     )
 
 
-def fit_log_binomial(x: np.ndarray, n: np.ndarray, k: np.ndarray, iters: int = 200) -> np.ndarray:
+def fit_log_binomial(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.ndarray:
     """Maximum-likelihood coefficients of log P = x @ theta for binomial
-    counts (k successes of n), by damped Newton steps that keep P below 1."""
+    counts (k successes of n per row), subject to P <= 1 in every row.
+
+    The log-likelihood is concave in theta and the constraints are linear, so
+    the maximum is found by Newton's method on a log barrier that is
+    tightened geometrically; a row in which every trial succeeds pushes its
+    P to the bound 1, which the barrier approaches from inside.
+    """
     theta = np.zeros(x.shape[1])
-    total_n, total_k = n.sum(), k.sum()
-    theta[0] = math.log(max(total_k, 0.5) / total_n)
+    theta[0] = math.log(max(k.sum(), 0.5) / n.sum())
+    if theta[0] >= 0:
+        theta[0] = -1e-3
 
-    def loglik(t):
-        mu = np.exp(x @ t)
-        if np.any(mu >= 1):
+    def objective(t: np.ndarray, weight: float) -> float:
+        eta = x @ t
+        if np.any(eta >= 0):
             return -np.inf
-        return float(np.sum(k * np.log(mu) + (n - k) * np.log1p(-mu)))
-
-    ll = loglik(theta)
-    for _ in range(iters):
-        mu = np.exp(x @ theta)
-        grad = x.T @ ((k - n * mu) / (1 - mu))
-        hdiag = mu * (k - n) / (1 - mu) ** 2
-        hess = (x * hdiag[:, None]).T @ x
-        try:
-            step = np.linalg.solve(hess, -grad)
-        except np.linalg.LinAlgError:
+        mu = np.exp(eta)
+        return float(np.sum(k * eta + (n - k) * np.log1p(-mu)) + weight * np.sum(np.log(-eta)))
+
+    weight = 1.0
+    while weight > 1e-13:
+        for _ in range(100):
+            eta = x @ theta
+            mu = np.exp(eta)
+            d1 = (k - n * mu) / (1 - mu) + weight / eta
+            d2 = mu * (k - n) / (1 - mu) ** 2 - weight / eta ** 2
+            grad = x.T @ d1
+            hess = (x * d2[:, None]).T @ x
             step = np.linalg.lstsq(hess, -grad, rcond=None)[0]
-        scale = 1.0
-        while scale > 1e-10:
-            cand = theta + scale * step
-            cl = loglik(cand)
-            if cl >= ll:
+            current = objective(theta, weight)
+            scale = 1.0
+            while scale > 1e-12 and objective(theta + scale * step, weight) < current:
+                scale /= 2
+            if scale <= 1e-12:
+                break
+            theta = theta + scale * step
+            if np.max(np.abs(scale * step)) < 1e-12:
                 break
-            scale /= 2
-        else:
-            break
-        improvement = cl - ll
-        theta, ll = cand, cl
-        if np.max(np.abs(scale * step)) < 1e-12 or improvement < 1e-14:
-            break
+        weight /= 10
     return theta
 
 
@@ -230,14 +235,20 @@ def fraud_weight_fit(spark: SparkSession, signals_with_label: DataFrame) -> Data
     return spark.createDataFrame(out, FIT_SCHEMA)
 
 
-def merchant_daily_distinct_accounts_approx(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per merchant and day: exact row count and a HyperLogLog++ estimate of
-    distinct accounts (relative standard deviation ``rsd``)."""
+def merchant_daily_distinct_accounts_approx(fact: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per merchant and day: exact row count and a HyperLogLog sketch estimate
+    of distinct accounts.
+
+    The sketch keeps a short list of hashed values while a group is small, so
+    small groups are counted practically exactly; large groups have a relative
+    standard error of about 1.04 / sqrt(2 ** lg_config_k) (1.6% by default).
+    Sketches merge map-side, so a hot merchant costs one sketch per task.
+    """
     return (
         fact.where(F.col("merchant_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
         .groupBy("merchant_id", event_date("transaction_timestamp").alias("transaction_date"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.approx_count_distinct("account_id", rsd).alias("accounts_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("accounts_approx"),
         )
     )

@@ -36,10 +36,10 @@ class LatestRowState:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         newest = dedupe_latest(batch.select(*self.schema.names), [self.key])
-        newest.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        newest.write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id:09d}")
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
         return dedupe_latest(stored, [self.key])
 
 
