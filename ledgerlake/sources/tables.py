@@ -75,11 +75,18 @@ _VERSION_LOG = T.StructType([
 
 
 class TableStore:
-    """Tables of the bronze, silver and gold layers under ``root``."""
+    """Tables of the bronze, silver and gold layers under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``register=True`` every plain table written is also registered in the
+    session catalog as ``<layer>.<name>`` (an external Parquet table over the
+    written folder, in a schema named after the layer), so it can be queried
+    by name from SQL.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, register: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.register = register
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -90,13 +97,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
+        if self.register:
+            self.register_table(layer, name)
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str, partition_by=None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+    def register_table(self, layer: str, name: str, path: str | None = None) -> None:
+        """Point the catalog table ``<layer>.<name>`` at the table's folder."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        self.spark.catalog.createTable(f"{layer}.{name}", path=path or self.path(layer, name), source="parquet")
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
@@ -125,6 +134,8 @@ class TableStore:
             [(version, datetime.now(timezone.utc))], _VERSION_LOG
         )
         entry.write.mode("append").parquet(self._log(layer, name))
+        if self.register:
+            self.register_table(layer, name, f"{self.path(layer, name)}/v{version:06d}")
         return self.read_version(layer, name)
 
     def read_version(self, layer: str, name: str) -> DataFrame | None:

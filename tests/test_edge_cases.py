@@ -342,3 +342,14 @@ def test_daily_trend_fills_gaps(spark):
     rows = activity.daily_fraud_trend(fact).orderBy("transaction_date").collect()
     assert [(r.transactions, r.fraud_rate, r.trailing_7d_fraud_rate) for r in rows] == [
         (1, 1.0, 1.0), (0, None, 1.0), (1, 0.0, 0.5)]
+
+
+def test_store_registers_catalog_tables(spark, tmp_path):
+    from ledgerlake.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "lake"), register=True)
+    store.overwrite(spark.range(3), "silver", "numbers")
+    store.write_version(spark.range(5), "silver", "versioned")
+    store.write_version(spark.range(7), "silver", "versioned")
+    assert spark.sql("SELECT count(*) AS n FROM silver.numbers").first().n == 3
+    assert spark.sql("SELECT count(*) AS n FROM silver.versioned").first().n == 7
