@@ -3,11 +3,10 @@ late arrivals and the landing files themselves."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import basename, differs, event_date, utc_date
-from ledgerlake.operators.dedupe import survivor_order
 from ledgerlake.schemas import INGESTED_AT, SOURCE_FILE, TRANSACTION_COLUMNS
 
 KEY = "transaction_id"
@@ -16,16 +15,14 @@ KEY = "transaction_id"
 def _repeated(bronze: DataFrame) -> DataFrame:
     """Rows of non-NULL ids held by more than one row.
 
-    The count is a window keyed by the id, and the aggregates that follow use
-    the same key, so Spark keeps this one shuffle for the whole report.
+    The ids are found with a map-side combined count (a hot id costs one row
+    per task), and their rows are kept with a semi join, whose skewed
+    partitions adaptive execution can split. The aggregates that follow use
+    the same key, so they need no further shuffle.
     """
-    w = Window.partitionBy(KEY)
-    return (
-        bronze.where(F.col(KEY).isNotNull())
-        .withColumn("__n", F.count(F.lit(1)).over(w))
-        .where(F.col("__n") > 1)
-        .drop("__n")
-    )
+    rows = bronze.where(F.col(KEY).isNotNull())
+    repeated = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(KEY)
+    return rows.join(repeated, KEY, "left_semi")
 
 
 def _changed(c: str):
@@ -52,38 +49,34 @@ def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
 
 def delivery_correction_log(bronze: DataFrame) -> DataFrame:
     """Ids whose status, fraud label or time differ between the first and
-    the final delivery (the final one being the deduplication survivor)."""
+    the final delivery (the final one being the deduplication survivor).
+
+    Both rows are picked by aggregates: the largest struct of (load time,
+    then every other column) is the survivor, and the largest struct of
+    (negated load time, then every other column) is the first delivery,
+    ties going the same way. Struct comparison puts NULL fields lowest, as
+    the deduplication order does, and the aggregates combine map-side.
+    """
     rows = _repeated(bronze)
-    ties = survivor_order(rows, [KEY])[1:]
-    final_w = Window.partitionBy(KEY).orderBy(*survivor_order(rows, [KEY]))
-    first_w = Window.partitionBy(KEY).orderBy(F.col(INGESTED_AT).asc_nulls_last(), *ties)
-    ranked = rows.select(
-        KEY, "status", "is_fraud", "timestamp", INGESTED_AT,
-        F.row_number().over(final_w).alias("__final"),
-        F.row_number().over(first_w).alias("__first"),
-    )
-    first = ranked.where(F.col("__first") == 1).select(
-        KEY,
-        F.col("status").alias("first_status"),
-        F.col("is_fraud").alias("first_is_fraud"),
-        F.col("timestamp").alias("first_timestamp"),
-        F.col(INGESTED_AT).alias("first_ingested_at"),
-    )
-    final = ranked.where(F.col("__final") == 1).select(
-        KEY,
-        F.col("status").alias("final_status"),
-        F.col("is_fraud").alias("final_is_fraud"),
-        F.col("timestamp").alias("final_timestamp"),
-        F.col(INGESTED_AT).alias("final_ingested_at"),
-    )
-    both = first.join(final, KEY)
-    return both.where(
-        differs("first_status", "final_status")
-        | differs("first_is_fraud", "final_is_fraud")
-        | differs("first_timestamp", "final_timestamp")
+    ties = [c for c in bronze.columns if c not in (KEY, INGESTED_AT)]
+    payload = [F.col(c) for c in ties] + [F.col(INGESTED_AT).alias("ingested_at")]
+    final = F.max(F.struct(F.col(INGESTED_AT).alias("__order"), *payload)).alias("final")
+    first = F.max(F.struct((-F.unix_micros(INGESTED_AT)).alias("__order"), *payload)).alias("first")
+    picked = rows.groupBy(KEY).agg(first, final)
+    return picked.where(
+        differs("first.status", "final.status")
+        | differs("first.is_fraud", "final.is_fraud")
+        | differs("first.timestamp", "final.timestamp")
     ).select(
-        KEY, "first_status", "final_status", "first_is_fraud", "final_is_fraud",
-        "first_timestamp", "final_timestamp", "first_ingested_at", "final_ingested_at",
+        KEY,
+        F.col("first.status").alias("first_status"),
+        F.col("final.status").alias("final_status"),
+        F.col("first.is_fraud").alias("first_is_fraud"),
+        F.col("final.is_fraud").alias("final_is_fraud"),
+        F.col("first.timestamp").alias("first_timestamp"),
+        F.col("final.timestamp").alias("final_timestamp"),
+        F.col("first.ingested_at").alias("first_ingested_at"),
+        F.col("final.ingested_at").alias("final_ingested_at"),
     )
 
 

@@ -24,14 +24,15 @@ CUSTOMER_COLUMNS = (
 MERCHANT_COLUMNS = ("merchant_id", "category", "mcc_code", "risk_score", "is_foreign")
 
 
-def staging_transactions(silver_txn: DataFrame) -> DataFrame:
-    """Silver transactions under gold names; flags and lineage dropped."""
+def staging_transactions(silver_txn: DataFrame, keep=()) -> DataFrame:
+    """Silver transactions under gold names; flags and lineage dropped
+    (``keep`` names extra columns to carry along)."""
     return silver_txn.select(
         "transaction_id", "account_id", "merchant_id",
         F.col("type").alias("transaction_type"),
         "amount", "channel",
         F.col("timestamp").alias("transaction_timestamp"),
-        "status", "is_fraud",
+        "status", "is_fraud", *keep,
     )
 
 

@@ -2,30 +2,34 @@
 
 A batch is the set of bronze transaction rows sharing one ``_ingested_at``.
 Run k's source is, in principle, the fact built from every bronze row loaded
-up to batch k. Only transactions delivered in batch k can pass its
-watermark: any other transaction has the same surviving row as in run k-1,
-whose timestamp is at most the watermark that run left behind. So each run
-reads just its own batch (deduplicated within the batch, which gives each
-transaction's newest row) and the merchants known by then, and the runs
-produce exactly the loads the full sources would.
+up to batch k, with the merchants known by then. Only transactions delivered
+in batch k can pass its watermark: any other transaction has the same
+surviving row as in run k-1, whose timestamp is at most the watermark that
+run left behind. So each run's candidates are its own batch's rows
+(deduplicated within the batch, which gives each transaction's newest row),
+enriched with the merchant version of that time, and the runs produce
+exactly the loads the full sources would.
 
-Before the runs, one job stores every batch's deduplicated, standardized
-rows partitioned by batch, and the merchant reference data is materialized
-once per merchant load, so that a run is a single scan, join and append.
+One job prepares every batch's enriched rows, stored by batch; each run is
+then a single scan of its batch folder, the watermark filter and an append.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
 from ledgerlake.operators.incremental import FactTable
-from ledgerlake.schemas import INGESTED_AT
+from ledgerlake.schemas import FACT_COLUMNS, INGESTED_AT
 from ledgerlake.sources.tables import TableStore
 
+BATCH = "__batch"
+VERSION = "__merchant_version"
+
 
 def _fact(silver_transactions: DataFrame, silver_merchants: DataFrame) -> DataFrame:
     return marts.fact_transactions(
@@ -33,6 +37,43 @@ def _fact(silver_transactions: DataFrame, silver_merchants: DataFrame) -> DataFr
     )
 
 
+def enriched_batches(spark, transactions: DataFrame, merchants: DataFrame, batch_times, merchant_times) -> DataFrame:
+    """Each batch's newest row per transaction, enriched with the merchant
+    data as known at the batch's load time, tagged with the batch number."""
+    version_of = [sum(1 for m in merchant_times if m <= t) for t in batch_times]
+    batch_map = spark.createDataFrame(
+        [(t, i, v) for i, (t, v) in enumerate(zip(batch_times, version_of))],
+        T.StructType([
+            T.StructField(INGESTED_AT, T.TimestampType()),
+            T.StructField(BATCH, T.IntegerType()),
+            T.StructField(VERSION, T.IntegerType()),
+        ]),
+    )
+    versions = None
+    for v, m in enumerate(merchant_times, start=1):
+        known = std.silver_merchants(merchants.where(F.col(INGESTED_AT) <= F.lit(m))).withColumn(VERSION, F.lit(v))
+        versions = known if versions is None else versions.unionByName(known)
+    per_batch = std.standardize_transactions(
+        dedupe_latest(transactions, ["transaction_id", INGESTED_AT])
+    ).join(F.broadcast(batch_map), INGESTED_AT)
+    staged = marts.staging_transactions(per_batch, keep=(BATCH, VERSION))
+    if versions is None:
+        enriched = staged.withColumns({
+            "merchant_category": F.lit(None).cast("string"),
+            "merchant_risk_score": F.lit(None).cast("double"),
+            "merchant_is_foreign": F.lit(None).cast("boolean"),
+        })
+    else:
+        attrs = versions.select(
+            "merchant_id", VERSION,
+            F.col("category").alias("merchant_category"),
+            F.col("risk_score").alias("merchant_risk_score"),
+            F.col("is_foreign").alias("merchant_is_foreign"),
+        )
+        enriched = staged.join(attrs, ["merchant_id", VERSION], "left")
+    return enriched.select(*FACT_COLUMNS, BATCH)
+
+
 def replay_batches(
     store: TableStore,
     transactions: DataFrame,
@@ -41,35 +82,21 @@ def replay_batches(
 ) -> DataFrame:
     """Run one incremental fact load per batch, in arrival order; returns the
     fact left by the last run."""
+    spark = store.spark
     batch_times = [
         r[0] for r in transactions.select(INGESTED_AT).distinct().orderBy(INGESTED_AT).collect()
     ]
     merchant_times = [
         r[0] for r in merchants.select(INGESTED_AT).distinct().orderBy(INGESTED_AT).collect()
     ]
-    per_batch = std.standardize_transactions(
-        dedupe_latest(transactions, ["transaction_id", INGESTED_AT])
-    ).withColumn("__batch", F.unix_micros(F.col(INGESTED_AT)))
-    batches = store.overwrite(per_batch, "work", "transaction_batches", partition_by=["__batch"])
-
-    merchant_versions: dict[object, DataFrame] = {}
-
-    def merchants_known_at(t) -> DataFrame:
-        known = [m for m in merchant_times if m <= t]
-        version = known[-1] if known else None
-        if version not in merchant_versions:
-            rows = merchants.where(F.col(INGESTED_AT) <= F.lit(version)) if version else merchants.limit(0)
-            merchant_versions[version] = store.overwrite(
-                std.silver_merchants(rows), "work", f"merchants_{len(merchant_versions)}"
-            )
-        return merchant_versions[version]
-
-    for t in batch_times:
-        known_merchants = merchants_known_at(t)
+    prepared = enriched_batches(spark, transactions, merchants, batch_times, merchant_times)
+    batches = store.overwrite(prepared, "work", "enriched_batches", partition_by=[BATCH])
+    for i, t in enumerate(batch_times):
         if fact.state()[3] == 0:
+            # Nothing loaded yet: the full source of this run.
             everything = transactions.where(F.col(INGESTED_AT) <= F.lit(t))
-            fact.load_full(_fact(std.silver_transactions(everything), known_merchants))
+            known = merchants.where(F.col(INGESTED_AT) <= F.lit(t))
+            fact.load_full(_fact(std.silver_transactions(everything), std.silver_merchants(known)))
             continue
-        batch = batches.where(F.col("__batch") == F.unix_micros(F.lit(t))).drop("__batch")
-        fact.load_incremental(_fact(batch, known_merchants))
+        fact.load_incremental(batches.where(F.col(BATCH) == i).drop(BATCH))
     return fact.read()
