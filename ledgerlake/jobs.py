@@ -385,38 +385,36 @@ def daily_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_daily_csv(spark, folder).groupBy("day").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _stream(spark: SparkSession, base_dir: str, layer: str, name: str, publisher) -> DataFrame:
+def _stream(spark: SparkSession, base_dir: str, purpose: str, make_publisher) -> DataFrame:
     from ledgerlake.sources.tables import BRONZE_FILE
     from ledgerlake.streaming.merge import stream_table
 
-    store = _store(spark, f"stream-{name}")
+    store = _store(spark, f"stream-{purpose}")
     layers = _layers(spark, base_dir)
+    schema = layers.bronze["transactions"].schema
+    merchants = store.overwrite(layers.silver_merchants, "silver", "merchants")
     return stream_table(
-        store, base_dir, layers.bronze["transactions"].schema,
-        layer, name, publisher(store, layers),
+        store, base_dir, schema, make_publisher(store, schema, merchants),
         file_pattern=BRONZE_FILE.format(entity="transactions"),
     )
 
 
 def stream_silver_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    from ledgerlake.streaming.merge import publish_silver
+    """Silver transactions maintained from the raw table read as a stream."""
+    from ledgerlake.streaming.merge import SilverPublisher
 
-    return _stream(spark, base_dir, "silver", "transactions", lambda store, _: publish_silver(store))
+    return _stream(spark, base_dir, "silver", lambda store, schema, _: SilverPublisher(store, schema))
 
 
 def stream_fraud_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    from ledgerlake.streaming.merge import publish_fraud_summary
+    """The daily fraud summary maintained from the raw stream by signed changes."""
+    from ledgerlake.streaming.merge import SummaryPublisher
 
-    return _stream(
-        spark, base_dir, "gold", "fraud_summary",
-        lambda store, layers: publish_fraud_summary(store, layers.silver_merchants),
-    )
+    return _stream(spark, base_dir, "fraud-summary", SummaryPublisher)
 
 
 def stream_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    from ledgerlake.streaming.merge import publish_fact
+    """The transaction fact kept current from the raw stream by key, with no watermark."""
+    from ledgerlake.streaming.merge import FactPublisher
 
-    return _stream(
-        spark, base_dir, "gold", "fact_transactions",
-        lambda store, layers: publish_fact(store, layers.silver_merchants),
-    )
+    return _stream(spark, base_dir, "fact", FactPublisher)

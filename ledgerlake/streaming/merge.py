@@ -1,32 +1,51 @@
 """Stream-maintained silver transactions, fact and fraud summary.
 
-The raw transaction table is read as a stream. Each micro-batch is reduced
-to its newest row per ``transaction_id`` and stored under its batch id; a
-rerun of the same batch after a failure overwrites the same folder, so no
-row is applied twice. The merged state is, per key, the top row under the
-deduplication order across all stored batches: that order is total over the
-whole row, so the result does not depend on batch boundaries or arrival
-order. After each batch the published table (silver, fact or fraud summary)
-is rewritten from the merged state as a new version.
+The raw transaction table is read as a stream. For every micro-batch:
+
+1. the batch is reduced to its newest row per ``transaction_id``;
+2. the previous survivors of just those keys are looked up in the stored
+   state (a null-safe semi join against the keys of the batch);
+3. the new survivors are the top rows of previous and incoming rows under
+   the deduplication order, which is total over the whole row, so the
+   result does not depend on batch boundaries or arrival order;
+4. the batch's newest rows are stored in the state under the batch id.
+
+Silver and fact are kept as keyed loads: each batch appends only the rows
+whose survivor changed, and readers take each key's row from the newest
+load. The fraud summary is kept as additive partial sums per group: each
+batch subtracts the previous survivors' contributions and adds the new
+ones, so unchanged rows cancel and a redelivery moves a transaction between
+groups instead of counting it twice. A batch replayed after a failure
+overwrites its own folders and recomputes from the state before it, so no
+row is applied twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.columns import cents, event_date, is_true, money_from_cents, safe_ratio
 from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
-from ledgerlake.sources.tables import TableStore
+from ledgerlake.sources.tables import TableStore, path_exists
 
 KEY = "transaction_id"
+BATCH = "batch"
+SUMMARY_KEYS = ("transaction_date", "merchant_category", "channel")
 
 
-class LatestRowState:
-    """Newest raw row per key, stored as one folder per micro-batch."""
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH}={batch_id}"
+
+
+class KeyedLoads:
+    """A table kept as one folder per micro-batch; per key, the row of the
+    newest batch is the live one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = KEY):
         self.spark = spark
@@ -34,13 +53,49 @@ class LatestRowState:
         self.schema = schema
         self.key = key
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newest = dedupe_latest(batch.select(*self.schema.names), [self.key])
-        newest.write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id:09d}")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
+
+    def stored(self, before: int | None = None) -> DataFrame | None:
+        """All stored rows with their batch id, optionally only earlier batches."""
+        if not path_exists(self.spark, self.path):
+            return None
+        schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if before is None else rows.where(F.col(BATCH) < before)
 
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
-        return dedupe_latest(stored, [self.key])
+        rows = self.stored()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        newest = Window.partitionBy(self.key).orderBy(F.col(BATCH).desc())
+        return rows.withColumn("__r", F.row_number().over(newest)).where("__r = 1").select(*self.schema.names)
+
+
+class LatestRowState:
+    """Newest raw row per key, stored per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = KEY):
+        self.rows = KeyedLoads(spark, path, schema, key)
+        self.key = key
+
+    def previous(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Survivors, as of the batches before ``batch_id``, of the given keys."""
+        stored = self.rows.stored(before=batch_id)
+        if stored is None:
+            return self.rows.spark.createDataFrame([], self.rows.schema)
+        wanted = keys.select(F.col(self.key).alias("__k")).distinct()
+        hits = stored.join(wanted, stored[self.key].eqNullSafe(wanted["__k"]), "left_semi")
+        return dedupe_latest(hits.select(*self.rows.schema.names), [self.key])
+
+    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store the batch; return (previous survivors, new survivors) of its keys."""
+        spark = self.rows.spark
+        self.rows.write(dedupe_latest(batch.select(*self.rows.schema.names), [self.key]), batch_id)
+        incoming = spark.read.schema(self.rows.schema).parquet(_batch_folder(self.rows.path, batch_id))
+        previous = self.previous(incoming, batch_id)
+        current = dedupe_latest(previous.unionByName(incoming), [self.key])
+        return previous, current
 
 
 def parquet_stream(
@@ -60,17 +115,15 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def maintain(
-    stream: DataFrame,
-    state: LatestRowState,
-    checkpoint: str,
-    publish: Callable[[DataFrame], None],
-) -> None:
-    """Drain ``stream`` into ``state``, publishing after every micro-batch."""
+Publisher = Callable[[DataFrame, DataFrame, int], None]
+
+
+def maintain(stream: DataFrame, state: LatestRowState, checkpoint: str, publish: Publisher) -> None:
+    """Drain ``stream`` into ``state``, publishing each batch's changes."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, batch_id)
-        publish(state.read())
+        previous, current = state.merge(batch, batch_id)
+        publish(previous, current, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -81,44 +134,121 @@ def maintain(
     query.awaitTermination()
 
 
-def publish_silver(store: TableStore) -> Callable[[DataFrame], None]:
-    def publish(latest: DataFrame) -> None:
-        store.write_version(std.standardize_transactions(latest), "silver", "transactions")
-    return publish
+def _enrich(raw: DataFrame, merchants: DataFrame) -> DataFrame:
+    return marts.transactions_enriched(marts.staging_transactions(std.standardize_transactions(raw)), merchants)
+
 
+class SilverPublisher:
+    """Silver transactions as keyed loads of changed survivors."""
 
-def publish_fact(store: TableStore, merchants: DataFrame) -> Callable[[DataFrame], None]:
-    def publish(latest: DataFrame) -> None:
-        staged = marts.staging_transactions(std.standardize_transactions(latest))
-        store.write_version(marts.transactions_enriched(staged, merchants), "gold", "fact_transactions")
-    return publish
+    def __init__(self, store: TableStore, raw_schema: T.StructType):
+        silver_schema = std.standardize_transactions(store.spark.createDataFrame([], raw_schema)).schema
+        self.table = KeyedLoads(store.spark, store.path("silver", "transactions"), silver_schema)
 
+    def __call__(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
+        self.table.write(std.standardize_transactions(current.exceptAll(previous)), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-def publish_fraud_summary(store: TableStore, merchants: DataFrame) -> Callable[[DataFrame], None]:
-    def publish(latest: DataFrame) -> None:
-        staged = marts.staging_transactions(std.standardize_transactions(latest))
-        fact = marts.transactions_enriched(staged, merchants)
-        store.write_version(marts.fraud_summary(fact), "gold", "fraud_summary")
-    return publish
+
+class FactPublisher:
+    """The transaction fact as keyed loads of changed survivors, enriched
+    with the merchant data given."""
+
+    def __init__(self, store: TableStore, raw_schema: T.StructType, merchants: DataFrame):
+        self.merchants = merchants
+        fact_schema = _enrich(store.spark.createDataFrame([], raw_schema), merchants).schema
+        self.table = KeyedLoads(store.spark, store.path("gold", "fact_transactions"), fact_schema)
+
+    def __call__(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
+        self.table.write(_enrich(current.exceptAll(previous), self.merchants), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def signed_partials(fact: DataFrame, sign: int) -> DataFrame:
+    """Additive partial sums of the fraud summary per group, times ``sign``."""
+    s = F.lit(sign)
+    fraud = is_true("is_fraud")
+    amount = F.col("amount")
+    return fact.groupBy(
+        event_date("transaction_timestamp").alias("transaction_date"), "merchant_category", "channel"
+    ).agg(
+        (s * F.count(F.lit(1))).alias("rows"),
+        (s * F.count(amount)).alias("amounts"),
+        (s * F.coalesce(F.sum(cents(amount)), F.lit(0))).alias("amount_cents"),
+        (s * F.count_if(fraud)).alias("frauds"),
+        (s * F.coalesce(F.sum(F.when(fraud, cents(amount)).otherwise(F.lit(0))), F.lit(0))).alias("fraud_cents"),
+        (s * F.count_if(~fraud | amount.isNotNull())).alias("exposure_terms"),
+    )
+
+
+PARTIAL_COLUMNS = ("rows", "amounts", "amount_cents", "frauds", "fraud_cents", "exposure_terms")
+
+
+def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """The fraud summary columns from stored partial sums."""
+    return partials.where(F.col("rows") > 0).select(
+        *SUMMARY_KEYS,
+        F.col("rows").alias("transaction_count"),
+        F.when(F.col("amounts") > 0, money_from_cents(F.col("amount_cents"))).alias("transaction_volume"),
+        F.col("frauds").alias("fraudulent_transactions"),
+        F.when(F.col("exposure_terms") > 0, money_from_cents(F.col("fraud_cents"))).alias("fraud_exposure"),
+        safe_ratio("frauds", "rows").alias("fraud_rate"),
+    )
+
+
+class SummaryPublisher:
+    """The fraud summary as partial sums, one version per micro-batch: the
+    previous batch's version plus this batch's signed changes."""
+
+    def __init__(self, store: TableStore, raw_schema: T.StructType, merchants: DataFrame):
+        self.spark = store.spark
+        self.merchants = merchants
+        self.raw_schema = raw_schema
+        self.path = store.path("gold", "fraud_summary_partials")
+
+    def _latest(self, before: int | None = None) -> DataFrame | None:
+        if not path_exists(self.spark, self.path):
+            return None
+        versions = self.spark.read.parquet(self.path)
+        if before is not None:
+            versions = versions.where(F.col(BATCH) < before)
+        last = versions.agg(F.max(BATCH)).first()[0]
+        if last is None:
+            return None
+        return versions.where(F.col(BATCH) == last).drop(BATCH)
+
+    def __call__(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
+        delta = signed_partials(_enrich(previous, self.merchants), -1).unionByName(
+            signed_partials(_enrich(current, self.merchants), 1)
+        )
+        before = self._latest(before=batch_id)
+        combined = delta if before is None else before.unionByName(delta)
+        totals = combined.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+        totals.where(F.col("rows") != 0).write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
+
+    def read(self) -> DataFrame:
+        latest = self._latest()
+        if latest is None:
+            empty = self.spark.createDataFrame([], self.raw_schema)
+            latest = signed_partials(_enrich(empty, self.merchants), 1)
+        return summary_from_partials(latest)
 
 
 def stream_table(
     store: TableStore,
     source_folder: str,
     schema: T.StructType,
-    layer: str,
-    name: str,
-    publish: Callable[[DataFrame], None],
+    publisher,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream to completion and return the published table."""
     spark = store.spark
-    state = LatestRowState(spark, store.path("stream", f"{name}_state"), schema)
+    state = LatestRowState(spark, store.path("stream", "transactions_state"), schema)
     stream = parquet_stream(spark, source_folder, schema, file_pattern, max_files_per_trigger)
-    maintain(stream, state, store.path("stream", f"{name}_checkpoint"), publish)
-    out = store.read_version(layer, name)
-    if out is None:
-        publish(spark.createDataFrame([], schema))
-        out = store.read_version(layer, name)
-    return out
+    maintain(stream, state, store.path("stream", "transactions_checkpoint"), publisher)
+    return publisher.read()

@@ -20,7 +20,7 @@ from ledgerlake.plans.replay import replay_batches
 from ledgerlake.reference_sql import reference_sql
 from ledgerlake.schemas import INGESTED_AT, TRANSACTION_COLUMNS
 from ledgerlake.sources.tables import TableStore, read_bronze
-from ledgerlake.streaming.merge import publish_fact, publish_fraud_summary, publish_silver, stream_table
+from ledgerlake.streaming.merge import FactPublisher, SilverPublisher, SummaryPublisher, stream_table
 
 
 def same_rows(a, b):
@@ -47,14 +47,14 @@ def test_stream_equals_batch_across_batches_and_restart(spark, tmp_path, name):
     schema = _split_source(spark, base, folder)
     store = TableStore(spark, str(tmp_path / "store"))
     merchants = layers.silver_merchants
-    layer, table, publisher, expected = {
-        "silver": ("silver", "transactions", publish_silver(store), layers.silver_transactions),
-        "fact": ("gold", "fact_transactions", publish_fact(store, merchants), layers.fact),
-        "summary": ("gold", "fraud_summary", publish_fraud_summary(store, merchants), layers.fraud_summary),
+    publisher, expected = {
+        "silver": (SilverPublisher(store, schema), layers.silver_transactions),
+        "fact": (FactPublisher(store, schema, merchants), layers.fact),
+        "summary": (SummaryPublisher(store, schema, merchants), layers.fraud_summary),
     }[name]
-    stream_table(store, folder, schema, layer, table, publisher, max_files_per_trigger=1)
+    stream_table(store, folder, schema, publisher, max_files_per_trigger=1)
     # Restart with nothing new: the same table, no row applied twice.
-    out = stream_table(store, folder, schema, layer, table, publisher, max_files_per_trigger=1)
+    out = stream_table(store, folder, schema, publisher, max_files_per_trigger=1)
     assert same_rows(out, expected)
 
 
@@ -66,10 +66,10 @@ def test_restart_picks_up_new_files(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     cut = bronze.agg(F.percentile_approx(INGESTED_AT, 0.5)).first()[0]
     bronze.where(F.col(INGESTED_AT) <= F.lit(cut)).write.parquet(folder, mode="append")
-    first = stream_table(store, folder, bronze.schema, "silver", "transactions", publish_silver(store))
+    first = stream_table(store, folder, bronze.schema, SilverPublisher(store, bronze.schema))
     assert first.count() < layers.silver_transactions.count()
     bronze.where(F.col(INGESTED_AT) > F.lit(cut)).write.parquet(folder, mode="append")
-    out = stream_table(store, folder, bronze.schema, "silver", "transactions", publish_silver(store))
+    out = stream_table(store, folder, bronze.schema, SilverPublisher(store, bronze.schema))
     assert same_rows(out, layers.silver_transactions)
 
 
