@@ -368,6 +368,11 @@ def fraud_weight_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.fraud_weight_fit(spark, _signals(_layers(spark, base_dir), keep=("is_fraud",)))
 
 
+def account_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions and amount of each transaction's account in the hour up to it."""
+    return risk.account_velocity(_layers(spark, base_dir).fact)
+
+
 def merchant_daily_distinct_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.merchant_daily_distinct_accounts_approx(_layers(spark, base_dir).fact)
 

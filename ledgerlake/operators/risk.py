@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.columns import count_true, event_date, is_true, safe_ratio
+from ledgerlake.functions.columns import cents, count_true, event_date, is_true, money_from_cents, safe_ratio
 
 SIGNALS = ("high_risk_merchant", "night_hours", "cross_border_web", "unusually_large")
 
@@ -252,3 +252,49 @@ def merchant_daily_distinct_accounts_approx(fact: DataFrame, lg_config_k: int =
             F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("accounts_approx"),
         )
     )
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_seconds(ts: str) -> Column:
+    """Whole seconds since 1970-01-01 of a wall-clock timestamp (no zone)."""
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
+
+
+def account_velocity(fact: DataFrame, window_seconds: int = 3600, bucket_seconds: int = 86_400) -> DataFrame:
+    """Per transaction: how many transactions its account made, and for how
+    much, in the ``window_seconds`` up to and including its time.
+
+    A sliding range window per account would put a very active account into
+    one task. Instead the window runs per (account, time bucket); each row is
+    also copied, as context only, into the next bucket when it lies within
+    ``window_seconds`` of that bucket's start, so every window still sees all
+    its rows. A hot account is thereby split into buckets of bounded length.
+    """
+    if window_seconds > bucket_seconds:
+        raise ValueError("the window must not be longer than a bucket")
+    rows = fact.where(F.col("account_id").isNotNull() & F.col("transaction_timestamp").isNotNull()).select(
+        "transaction_id", "account_id", "transaction_timestamp", "amount",
+        epoch_seconds("transaction_timestamp").alias("__t"),
+    ).withColumn("__bucket", F.floor(F.col("__t") / bucket_seconds))
+    near_end = (F.col("__bucket") + 1) * bucket_seconds - F.col("__t") <= window_seconds
+    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    spread = rows.withColumn("__context", F.explode(copies)).withColumn(
+        "__bucket", F.col("__bucket") + F.col("__context").cast("long")
+    )
+    w = (
+        Window.partitionBy("account_id", "__bucket")
+        .orderBy("__t")
+        .rangeBetween(-window_seconds, 0)
+    )
+    counted = spread.select(
+        "transaction_id", "account_id", "transaction_timestamp", "__context",
+        F.count(F.lit(1)).over(w).alias("transactions_window"),
+        F.sum(cents("amount")).over(w).alias("__cents"),
+    )
+    return counted.where(~F.col("__context")).select(
+        "transaction_id", "account_id", "transaction_timestamp",
+        "transactions_window",
+        money_from_cents(F.col("__cents")).alias("amount_window"),
+    )
