@@ -254,6 +254,11 @@ def merchant_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.merchant_activity_summary(_layers(spark, base_dir).fact)
 
 
+def merchant_fraud_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each merchant's weekly fraud rate against its trailing four-week rate."""
+    return activity.merchant_fraud_drift(_layers(spark, base_dir).fact)
+
+
 def orphan_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     layers = _layers(spark, base_dir)
     return activity.orphan_transactions(layers.fact, layers.silver_merchants, layers.account_history)

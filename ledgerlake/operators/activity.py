@@ -338,3 +338,39 @@ def dataset_summary(customers: DataFrame, history: DataFrame, merchants: DataFra
         pick("transactions").alias("transactions"),
         safe_ratio(pick("frauds"), pick("transactions")).alias("fraud_rate"),
     )
+
+
+def merchant_fraud_drift(fact: DataFrame, trailing_weeks: int = 4) -> DataFrame:
+    """Per merchant and week (weeks start on Monday): the week's fraud rate
+    against the merchant's fraud rate over the ``trailing_weeks`` weeks
+    before it, and their ratio, to spot merchants whose fraud suddenly rises.
+
+    Weekly counts are first reduced per merchant (map-side combined, so a hot
+    merchant costs one row per task); each week's counts are then spread to
+    the weeks that trail it and summed, so no window over a merchant's rows
+    is needed.
+    """
+    weekly = (
+        fact.where(F.col("merchant_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
+        .groupBy("merchant_id", F.date_trunc("week", "transaction_timestamp").cast("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("transactions"), count_true("is_fraud").alias("fraudulent_transactions"))
+    )
+    spread = weekly.select(
+        "merchant_id",
+        F.explode(F.transform(
+            F.sequence(F.lit(1), F.lit(trailing_weeks)),
+            lambda k: F.date_add(F.col("week_start"), k * 7),
+        )).alias("week_start"),
+        F.col("transactions").alias("tn"),
+        F.col("fraudulent_transactions").alias("tf"),
+    )
+    trailing = spread.groupBy("merchant_id", "week_start").agg(F.sum("tn").alias("tn"), F.sum("tf").alias("tf"))
+    rate = safe_ratio("fraudulent_transactions", "transactions")
+    trailing_rate = safe_ratio("tf", "tn")
+    return weekly.join(trailing, ["merchant_id", "week_start"], "left").select(
+        "merchant_id", "week_start", "transactions", "fraudulent_transactions",
+        rate.alias("fraud_rate"),
+        F.coalesce("tn", F.lit(0)).cast("long").alias("trailing_transactions"),
+        trailing_rate.alias("trailing_fraud_rate"),
+        safe_ratio(rate, trailing_rate).alias("rate_ratio"),
+    )

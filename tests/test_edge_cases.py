@@ -353,3 +353,16 @@ def test_store_registers_catalog_tables(spark, tmp_path):
     store.write_version(spark.range(7), "silver", "versioned")
     assert spark.sql("SELECT count(*) AS n FROM silver.numbers").first().n == 3
     assert spark.sql("SELECT count(*) AS n FROM silver.versioned").first().n == 7
+
+
+def test_velocity_does_not_depend_on_buckets(spark):
+    from conftest import data_dir
+    from ledgerlake.plans.layers import Layers
+
+    fact = Layers.from_folder(spark, data_dir("sf0.001")).fact
+    split = risk.account_velocity(fact, bucket_seconds=7200)
+    whole = risk.account_velocity(fact, bucket_seconds=10**9)
+    assert split.count() == whole.count()
+    assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+    with pytest.raises(ValueError):
+        risk.account_velocity(fact, window_seconds=7200, bucket_seconds=3600)
