@@ -30,6 +30,21 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(days)
 
 
+def micros(ts: ColumnOrName) -> Column:
+    """An instant as whole microseconds since the epoch (bigint)."""
+    return F.unix_micros(as_col(ts))
+
+
+def instant(epoch_micros: int) -> Column:
+    """A timestamp literal from epoch microseconds.
+
+    Instants that pass through Python travel as integers, so no local time
+    zone of the Python process can shift them; the expression is constant-
+    folded, so comparisons with it still reach the Parquet scan.
+    """
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
 def event_date(ts: ColumnOrName) -> Column:
     """Calendar date of a wall-clock (``timestamp_ntz``) event time."""
     return F.to_date(as_col(ts))

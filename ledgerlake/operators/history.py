@@ -24,7 +24,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import differs, utc_date
+from ledgerlake.functions.columns import differs, instant, micros, utc_date
 from ledgerlake.operators.dedupe import dedupe_latest
 from ledgerlake.operators.standardize import standardize_accounts
 from ledgerlake.schemas import HISTORY_COLUMNS, INGESTED_AT, TRACKED_ACCOUNT_COLUMNS
@@ -131,8 +131,8 @@ def build_history(
 
 def initial_load(prepared: DataFrame) -> DataFrame:
     """The first snapshot only: one open version per account."""
-    first = prepared.agg(F.min(INGESTED_AT)).first()[0]
-    return prepared.where(F.col(INGESTED_AT) == F.lit(first)).select(
+    first = prepared.agg(F.min(micros(INGESTED_AT))).first()[0]
+    return prepared.where(F.col(INGESTED_AT) == instant(first)).select(
         *ROW_FIELDS,
         F.col("as_of").alias("effective_start_date"),
         _null_date().alias("effective_end_date"),
@@ -161,9 +161,9 @@ def state_as_of(history: DataFrame, day: dt.date) -> DataFrame:
 def snapshot_diff(prepared: DataFrame, null_safe: bool = False) -> DataFrame:
     """Classify each account of the newest snapshot against the history built
     from all earlier snapshots: new, changed, unchanged or absent."""
-    last = prepared.agg(F.max(INGESTED_AT)).first()[0]
-    earlier = prepared.where(F.col(INGESTED_AT) < F.lit(last))
-    latest = prepared.where(F.col(INGESTED_AT) == F.lit(last))
+    last = prepared.agg(F.max(micros(INGESTED_AT))).first()[0]
+    earlier = prepared.where(F.col(INGESTED_AT) < instant(last))
+    latest = prepared.where(F.col(INGESTED_AT) == instant(last))
     cur = current_versions(build_history(earlier, null_safe=null_safe)).select(
         KEY, F.col("account_type").alias("old_type"), F.col("status").alias("old_status")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.columns import instant, micros
 from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
@@ -44,18 +45,20 @@ def enriched_batches(spark, transactions: DataFrame, merchants: DataFrame, batch
     batch_map = spark.createDataFrame(
         [(t, i, v) for i, (t, v) in enumerate(zip(batch_times, version_of))],
         T.StructType([
-            T.StructField(INGESTED_AT, T.TimestampType()),
+            T.StructField("__micros", T.LongType()),
             T.StructField(BATCH, T.IntegerType()),
             T.StructField(VERSION, T.IntegerType()),
         ]),
     )
     versions = None
     for v, m in enumerate(merchant_times, start=1):
-        known = std.silver_merchants(merchants.where(F.col(INGESTED_AT) <= F.lit(m))).withColumn(VERSION, F.lit(v))
+        known = std.silver_merchants(merchants.where(F.col(INGESTED_AT) <= instant(m))).withColumn(VERSION, F.lit(v))
         versions = known if versions is None else versions.unionByName(known)
-    per_batch = std.standardize_transactions(
-        dedupe_latest(transactions, ["transaction_id", INGESTED_AT])
-    ).join(F.broadcast(batch_map), INGESTED_AT)
+    per_batch = (
+        std.standardize_transactions(dedupe_latest(transactions, ["transaction_id", INGESTED_AT]))
+        .withColumn("__micros", micros(INGESTED_AT))
+        .join(F.broadcast(batch_map), "__micros")
+    )
     staged = marts.staging_transactions(per_batch, keep=(BATCH, VERSION))
     if versions is None:
         enriched = staged.withColumns({
@@ -83,19 +86,16 @@ def replay_batches(
     """Run one incremental fact load per batch, in arrival order; returns the
     fact left by the last run."""
     spark = store.spark
-    batch_times = [
-        r[0] for r in transactions.select(INGESTED_AT).distinct().orderBy(INGESTED_AT).collect()
-    ]
-    merchant_times = [
-        r[0] for r in merchants.select(INGESTED_AT).distinct().orderBy(INGESTED_AT).collect()
-    ]
+    # Load times travel as epoch microseconds (one value per batch).
+    batch_times = [r[0] for r in transactions.select(micros(INGESTED_AT)).distinct().orderBy(1).collect()]
+    merchant_times = [r[0] for r in merchants.select(micros(INGESTED_AT)).distinct().orderBy(1).collect()]
     prepared = enriched_batches(spark, transactions, merchants, batch_times, merchant_times)
     batches = store.overwrite(prepared, "work", "enriched_batches", partition_by=[BATCH])
     for i, t in enumerate(batch_times):
         if fact.state()[3] == 0:
             # Nothing loaded yet: the full source of this run.
-            everything = transactions.where(F.col(INGESTED_AT) <= F.lit(t))
-            known = merchants.where(F.col(INGESTED_AT) <= F.lit(t))
+            everything = transactions.where(F.col(INGESTED_AT) <= instant(t))
+            known = merchants.where(F.col(INGESTED_AT) <= instant(t))
             fact.load_full(_fact(std.silver_transactions(everything), std.silver_merchants(known)))
             continue
         fact.load_incremental(batches.where(F.col(BATCH) == i).drop(BATCH))

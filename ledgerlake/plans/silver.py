@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.columns import instant, micros
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.quality import enforce_non_empty, non_empty_report, row_counts
@@ -48,8 +49,8 @@ def extend_account_history(
     """
     history = store.read_version("silver", name)
     applied = applied_snapshots(store, name)
-    last = applied.agg(F.max(INGESTED_AT)).first()[0] if applied is not None else None
-    pending_raw = bronze_accounts if last is None else bronze_accounts.where(F.col(INGESTED_AT) > F.lit(last))
+    last = applied.agg(F.max(micros(INGESTED_AT))).first()[0] if applied is not None else None
+    pending_raw = bronze_accounts if last is None else bronze_accounts.where(F.col(INGESTED_AT) > instant(last))
     if pending_raw.isEmpty():
         if history is not None:
             return history
