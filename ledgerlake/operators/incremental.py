@@ -16,11 +16,13 @@ earlier loads' files. :meth:`FactTable.compact` folds the loads into one.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sources.tables import path_exists
@@ -72,6 +74,7 @@ class FactTable:
         self.path = path.rstrip("/")
         self.columns = tuple(columns)
         self._state = None
+        self._pending: list[tuple] | None = None
 
     @property
     def _log_path(self) -> str:
@@ -96,19 +99,54 @@ class FactTable:
         return self._state
 
     def _read_state(self) -> tuple[int, int | None, object, int]:
+        state = (0, None, None, 0)
         log = self.log()
-        if log is None:
-            return 0, None, None, 0
-        row = log.agg(
-            F.max("load_seq").alias("last"),
-            F.max(F.when(F.col("full_load"), F.col("load_seq"))).alias("base"),
-        ).first()
-        if row["last"] is None:
-            return 0, None, None, 0
-        live = log.where(F.col("load_seq") >= row["base"]).agg(
-            F.max("watermark"), F.sum("rows")
-        ).first()
-        return row["last"], row["base"], live[0], live[1] or 0
+        if log is not None:
+            row = log.agg(
+                F.max("load_seq").alias("last"),
+                F.max(F.when(F.col("full_load"), F.col("load_seq"))).alias("base"),
+            ).first()
+            if row["last"] is not None:
+                live = log.where(F.col("load_seq") >= row["base"]).agg(
+                    F.max("watermark"), F.sum("rows")
+                ).first()
+                state = (row["last"], row["base"], live[0], live[1] or 0)
+        return self._recover_unlogged(state)
+
+    def _recover_unlogged(self, state):
+        """Fold in loads whose folders were written but whose log entries were
+        not (a run stopped between the two); they count as incremental loads."""
+        last, base, wm, rows = state
+        if not path_exists(self.spark, self.path):
+            return state
+        try:
+            stored = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return state
+        extra = (
+            stored.where(F.col("load_seq") > last)
+            .groupBy("load_seq").agg(F.max(TS).alias("wm"), F.count(F.lit(1)).alias("n"))
+            .orderBy("load_seq").collect()
+        )
+        for r in extra:
+            if base is None:
+                base = r["load_seq"]
+            marks = [w for w in (wm, r["wm"]) if w is not None]
+            last, wm, rows = r["load_seq"], (max(marks) if marks else None), rows + r["n"]
+        return last, base, wm, rows
+
+    @contextmanager
+    def batched_log(self):
+        """Buffer load-log entries and write them once at the end (for many
+        small loads in a row); loads written but not yet logged are recovered
+        from their folders when the table is opened again."""
+        self._pending = []
+        try:
+            yield self
+        finally:
+            pending, self._pending = self._pending, None
+            if pending:
+                self.spark.createDataFrame(pending, _LOG_SCHEMA).write.mode("append").parquet(self._log_path)
 
     def exists(self) -> bool:
         return self.state()[0] > 0
@@ -138,10 +176,11 @@ class FactTable:
         )
         observed.write.mode("errorifexists").parquet(self._load_path(seq))
         stats = seen.get
-        entry = self.spark.createDataFrame(
-            [(seq, datetime.now(timezone.utc), stats["watermark"], full, stats["rows"])], _LOG_SCHEMA
-        )
-        entry.write.mode("append").parquet(self._log_path)
+        entry = (seq, datetime.now(timezone.utc), stats["watermark"], full, stats["rows"])
+        if self._pending is not None:
+            self._pending.append(entry)
+        else:
+            self.spark.createDataFrame([entry], _LOG_SCHEMA).write.mode("append").parquet(self._log_path)
         _, base, wm, total = self.state()
         if full:
             self._state = (seq, seq, stats["watermark"], stats["rows"])

@@ -366,3 +366,17 @@ def test_velocity_does_not_depend_on_buckets(spark):
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
     with pytest.raises(ValueError):
         risk.account_velocity(fact, window_seconds=7200, bucket_seconds=3600)
+
+
+def test_fact_table_recovers_unlogged_loads(spark, tmp_path):
+    day = dt.datetime(2024, 1, 10)
+    path = str(tmp_path / "fact")
+    fact = FactTable(spark, path)
+    with fact.batched_log():
+        fact.load_full(_fact(spark, [("T1", "A", "M", "purchase", 1.0, "web", day, "approved", False)]))
+        fact.load_incremental(_fact(spark, [("T1", "A", "M", "purchase", 2.0, "web", day + dt.timedelta(days=1), "approved", False)]))
+        # The log is not written yet: a fresh reader recovers both loads from their folders.
+        reopened = FactTable(spark, path)
+        assert [r.amount for r in reopened.read().collect()] == [2.0]
+        assert reopened.state()[2] == day + dt.timedelta(days=1)
+    assert [r.amount for r in FactTable(spark, path).read().collect()] == [2.0]
