@@ -63,15 +63,13 @@ def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merchants from their newest load with the category normalized; written as the silver table.
-
+    """Merchants from their newest load with the category normalized; written as the silver table."""
     store = _store(spark, "silver-merchants")
     return store.overwrite(_layers(spark, base_dir).silver_merchants, "silver", "merchants")
 
 
 def silver_accounts_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each account's newest snapshot row with the type normalized and unexpected statuses flagged.
-
+    """Each account's newest snapshot row with the type normalized and unexpected statuses flagged."""
     return _layers(spark, base_dir).silver_accounts_latest
 
 
