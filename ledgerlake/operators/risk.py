@@ -61,29 +61,27 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 10_000) ->
         F.floor((F.col("n") + 1) / 2).cast("long").alias("r1"),
         F.floor(F.col("n") / 2 + 1).cast("long").alias("r2"),
     )
-    joined = v.join(stats.select(key, "lo", "hi"), key)
-    below = joined.groupBy(key).agg(F.count_if(F.col(value) < F.col("lo")).alias("below"))
-    window_vals = (
-        joined.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-        .groupBy(key, value).agg(F.count(F.lit(1)).alias("m"))
-    )
-    cum = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        window_vals.join(below, key).join(stats.select(key, "r1", "r2"), key)
-        .withColumn("upto", F.col("below") + F.sum("m").over(cum))
+    # Values below the bracket collapse into one bucket that carries their count.
+    joined = v.join(stats.select(key, "lo", "hi"), key).where(F.col(value) <= F.col("hi"))
+    bucket = F.when(F.col(value) < F.col("lo"), F.lit(float("-inf"))).otherwise(F.col(value))
+    window_vals = joined.groupBy(key, bucket.alias("__v")).agg(F.count(F.lit(1)).alias("m"))
+    cum = Window.partitionBy(key).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = window_vals.join(stats.select(key, "n", "r1", "r2"), key).withColumn(
+        "upto", F.sum("m").over(cum)
     )
+    real = F.col("__v") > F.lit(float("-inf"))
     picked = ranked.groupBy(key).agg(
-        F.min(F.when(F.col("upto") >= F.col("r1"), F.col(value))).alias("v1"),
-        F.min(F.when(F.col("upto") >= F.col("r2"), F.col(value))).alias("v2"),
-        F.max(F.col("upto")).alias("covered"),
-        F.min(F.col("below")).alias("below"),
-        F.first("r1").alias("r1"), F.first("r2").alias("r2"),
+        F.min(F.when(real & (F.col("upto") >= F.col("r1")), F.col("__v"))).alias("v1"),
+        F.min(F.when(real & (F.col("upto") >= F.col("r2")), F.col("__v"))).alias("v2"),
+        F.max(F.when(~real, F.col("upto"))).alias("below"),
+        F.first("r1").alias("r1"),
+        F.first("n").alias("n"),
     )
     guard = F.when(
-        F.col("v1").isNull() | F.col("v2").isNull() | (F.col("below") >= F.col("r1")),
+        F.col("v1").isNull() | F.col("v2").isNull() | (F.coalesce("below", F.lit(0)) >= F.col("r1")),
         F.raise_error(F.lit("median bracket missed the middle ranks")),
     )
-    return picked.join(stats.select(key, "n"), key).select(
+    return picked.select(
         key,
         F.col("n").alias("n_amounts"),
         F.coalesce(guard.cast("double"), (F.col("v1") + F.col("v2")) / F.lit(2.0)).alias("baseline"),
