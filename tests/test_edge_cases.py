@@ -380,3 +380,20 @@ def test_fact_table_recovers_unlogged_loads(spark, tmp_path):
         assert [r.amount for r in reopened.read().collect()] == [2.0]
         assert reopened.state()[2] == day + dt.timedelta(days=1)
     assert [r.amount for r in FactTable(spark, path).read().collect()] == [2.0]
+
+
+def test_fact_compaction_keeps_the_rows(spark, tmp_path):
+    day = dt.datetime(2024, 1, 10)
+    fact = FactTable(spark, str(tmp_path / "fact"))
+    fact.full_load(_fact(spark, [
+        ("T1", "A", "M", "purchase", 1.0, "web", day, "approved", False),
+        ("T2", "A", "M", "purchase", 2.0, "web", day, "approved", False),
+    ]))
+    before = fact.incremental_load(_fact(spark, [
+        ("T1", "A", "M", "purchase", 3.0, "web", day + dt.timedelta(days=1), "reversed", True),
+    ]))
+    before = spark.createDataFrame(before.collect(), before.schema)
+    after = fact.compact()
+    assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
+    assert fact.state()[1] == fact.state()[0]
+    assert FactTable(spark, str(tmp_path / "fact")).read().count() == 2
