@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.columns import instant, micros
+from ledgerlake.functions.columns import instant, micros, utc_date
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.quality import enforce_non_empty, non_empty_report, row_counts
@@ -60,8 +60,10 @@ def extend_account_history(
     prepared = hist.prepare_snapshots(pending_raw)
     updated = hist.build_history(prepared, history, null_safe=null_safe).select(*HISTORY_COLUMNS)
     written = store.write_version(updated, "silver", name)
-    loads = prepared.select(INGESTED_AT, "as_of").distinct().withColumn(
-        "applied_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    loads = pending_raw.select(INGESTED_AT).distinct().select(
+        INGESTED_AT,
+        utc_date(INGESTED_AT).alias("as_of"),
+        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("applied_at"),
     )
     loads.write.mode("append").parquet(_applied_log(store, name))
     return written
