@@ -238,3 +238,20 @@ def test_watermark_filter_reaches_the_scan(spark, tmp_path):
     live = fact.read().where(F.col("transaction_timestamp") > F.lit("2024-04-01").cast("timestamp_ntz"))
     assert "PushedFilters: [IsNotNull(transaction_timestamp), GreaterThan(transaction_timestamp" in \
         live._jdf.queryExecution().executedPlan().toString()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedupe_limits_groups_before_the_shuffle(spark):
+    plan = _plan(jobs.dedupe_latest(spark, data_dir("sf0.001")))
+    exchange = plan.index("Exchange hashpartitioning(transaction_id")
+    assert "WindowGroupLimit" in plan[exchange:], "no partial group limit below the shuffle"
+
+
+def test_segment_report_aggregates_before_joining(spark):
+    plan = _plan(jobs.fraud_by_risk_segment(spark, data_dir("sf0.001")))
+    # The per-account partial sums sit below the joins with accounts and customers.
+    join = plan.index("Join")
+    assert "partial_count(1)" in plan[join:]
