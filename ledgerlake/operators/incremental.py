@@ -11,6 +11,9 @@ key, the row of the newest load. Every replacement row is later than the
 watermark, hence later than any stored row, so the watermark is the maximum
 over all loads and is kept in the log, and a load never reads or rewrites
 earlier loads' files. :meth:`FactTable.compact` folds the loads into one.
+Many small loads in a row can buffer their log entries
+(:meth:`FactTable.batched_log`); a load whose entry was never written is
+recovered from its folder when the table is opened again.
 """
 
 from __future__ import annotations
