@@ -255,3 +255,28 @@ def test_segment_report_aggregates_before_joining(spark):
     # The per-account partial sums sit below the joins with accounts and customers.
     join = plan.index("Join")
     assert "partial_count(1)" in plan[join:]
+
+
+def test_snapshot_lines_keep_bad_values_and_pinned_load_times(spark, tmp_path):
+    from ledgerlake.schemas import MERCHANTS
+    from ledgerlake.sources.csv import read_csv, with_lineage
+
+    folder = tmp_path / "merchants"
+    folder.mkdir()
+    # Made-up merchant lines: one with a corrupt code and flag, one repeated.
+    (folder / "merchants_2024-01-01.csv").write_text(
+        "merchant_id,category,mcc_code,risk_score,is_foreign\n"
+        "MERCH1, Grocery ,x,0.5,maybe\n"
+        "MERCH2,retail,5311,0.1,false\n"
+        "MERCH2,retail,5311,0.1,false\n"
+    )
+    raw = read_csv(spark, str(folder), MERCHANTS)
+    path = raw.select(F.col("_metadata.file_path").alias("_source_file")).first()[0]
+    pinned = spark.createDataFrame(
+        [(path, dt.datetime(2024, 1, 1, 22, tzinfo=dt.timezone.utc))], "_source_file string, _ingested_at timestamp"
+    )
+    rows = with_lineage(raw, load_times=pinned).orderBy("merchant_id").collect()
+    assert len(rows) == 3
+    assert (rows[0].category, rows[0].mcc_code, rows[0].is_foreign) == (" Grocery ", None, None)
+    assert {r._ingested_at for r in rows} == {dt.datetime(2024, 1, 1, 22)}
+    assert all(r._source_file == path for r in rows)
