@@ -1,0 +1,42 @@
+"""Connected components of an edge table, and tables that cut a long lineage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.sources.tables import new_run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the cluster's shared folder, and read it from there.
+
+    Later steps start from the files, also when executors are lost.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
+
+    Each round gives a node the smallest name among its neighbours and then the name of that
+    node, so names travel twice as far every time.
+    """
+    both = edges.select("a", "b").union(edges.select("b", "a")).where("a is not null and b is not null")
+    both = stored(both.distinct(), "edges")
+    names = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
+    names = stored(names, "components")
+    while True:
+        near = (both.join(names, F.col("b") == F.col("node"))
+                .groupBy("a").agg(F.min("component").alias("near")))
+        closer = (names.join(near, F.col("node") == F.col("a"))
+                  .select("node", F.col("component").alias("old"),
+                          F.least("component", "near").alias("name")))
+        jump = names.select(F.col("node").alias("name"), F.col("component").alias("next"))
+        closer = stored(closer.join(jump, "name", "left").select(
+            "node", "old", F.least("name", "next").alias("component")), "components")
+        names = closer.select("node", "component")
+        if closer.where("old <> component").isEmpty():
+            return names
