@@ -31,6 +31,7 @@ PATTERNS = {
     "endpoint": r"""(?i)\b(https?|ftps?|ssh|jdbc:[a-z]+|postgres(ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""",
 }
 REPORTED = ("assign", "access", "hex", "weak")
+SUPPORT_RANK = 9
 MIN_ASSIGNED = 12
 
 SPAN = "struct<start:int, rank:int, end:int, kind:string>"
@@ -53,7 +54,8 @@ def _matches(text: Column, kind: str) -> Column:
         if kind == "assign":
             size = F.length(F.regexp_extract(piece["found"], PATTERNS[kind], 2))
             name = F.when(size >= MIN_ASSIGNED, "assign").when(size >= WEAK_CHARS, "weak")
-        rank = F.coalesce(F.array_position(F.lit(list(REPORTED)), name), F.lit(9)).cast("int")
+        place = F.array_position(F.lit(list(REPORTED)), name)
+        rank = F.when(place > 0, place).otherwise(SUPPORT_RANK).cast("int")
         span = F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), name.alias("kind"))
         spans = F.when(piece["found"].isNull() | name.isNull(), state["spans"]).otherwise(
             F.array_append(state["spans"], span))
@@ -68,7 +70,7 @@ def secret_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), reach: in
     """The ``keep`` columns with ``spans``, the secrets of the text, for every row of ``docs``.
 
     A span has ``start``, ``end`` (exclusive), ``kind`` and ``rank``, the place of its kind in
-    ``REPORTED``. Spans are sorted by start, then rank. Null and empty texts have none.
+    ``REPORTED``, from 1. Spans are sorted by start, then rank. Null and empty texts have none.
     Weak candidates count if an account name, access key or service address starts within
     ``reach`` characters. Repeated rows are searched each.
     """
@@ -92,7 +94,7 @@ def secret_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), reach: in
         & (F.col("weak.start") - F.col("s.part.start") <= reach)), "left_semi")
     linked = linked.groupBy(F.col("_row").alias("_of")).agg(F.collect_set("weak").alias("linked"))
 
-    sure = F.filter("found", lambda s: s["rank"] < len(REPORTED))
+    sure = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
     spans = F.array_sort(F.concat(sure, F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))))
     return (scanned.join(linked, F.col("_row") == F.col("_of"), "left")
             .select(*(F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)), spans.alias("spans")))
