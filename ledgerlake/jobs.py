@@ -467,8 +467,8 @@ def _stream(spark: SparkSession, base_dir: str, purpose: str, make_publisher) ->
     schema = layers.bronze["transactions"].schema
     merchants = store.overwrite(layers.silver_merchants, "silver", "merchants")
     return stream_table(
-        store, base_dir, schema, make_publisher(store, schema, merchants),
-        file_pattern=BRONZE_FILE.format(entity="transactions"),
+        store, f"{base_dir.rstrip('/')}/{BRONZE_FILE.format(entity='transactions')}", schema,
+        make_publisher(store, schema, merchants),
     )
 
 

@@ -7,25 +7,23 @@ lookback window before it, and replaces target rows by ``transaction_id``
 
 :class:`FactTable` stores the fact as one Parquet folder per load plus a
 small load log. A load appends only its own rows; the table's rows are, per
-key, the row of the newest load. Every replacement row is later than the
-watermark, hence later than any stored row, so the watermark is the maximum
-over all loads and is kept in the log, and a load never reads or rewrites
-earlier loads' files. :meth:`FactTable.compact` folds the loads into one.
-Many small loads in a row can buffer their log entries
-(:meth:`FactTable.batched_log`); a load whose entry was never written is
-recovered from its folder when the table is opened again.
+key, the row of the newest load. The log names each live folder and the table's watermark
+after the load, so a load never rewrites earlier ones, and what a stopped load
+left behind is never read and never in the way. :meth:`FactTable.compact` folds the loads into one.
+Many small loads in a row can buffer their log entries (:meth:`FactTable.batched_log`);
+if such a run stops, none of them counts and the next run loads their rows again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sources.tables import path_exists
@@ -37,7 +35,8 @@ TS = "transaction_timestamp"
 def watermark_condition(watermark, lookback: dt.timedelta | None = None) -> Column:
     """``ts > watermark - lookback`` on a literal bound, so the filter reaches the scan."""
     bound = watermark - lookback if lookback else watermark
-    return F.col(TS) > F.lit(bound).cast("timestamp_ntz")
+    # As text, since a literal timestamp would be shifted by the session's time zone.
+    return F.col(TS) > F.lit(bound.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def high_watermark_filter(source: DataFrame, target: DataFrame | None, lookback=None) -> DataFrame:
@@ -62,6 +61,7 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: str = KEY) -> DataFra
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("load_seq", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("watermark", T.TimestampNTZType()),
     T.StructField("full_load", T.BooleanType()),
@@ -76,120 +76,96 @@ class FactTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = tuple(columns)
-        self._state = None
+        self._live: list[tuple] | None = None
         self._pending: list[tuple] | None = None
 
     @property
     def _log_path(self) -> str:
         return f"{self.path}/_loads"
 
-    def _load_path(self, seq: int) -> str:
-        return f"{self.path}/load_seq={seq}"
+    def loads(self) -> list[tuple]:
+        """Log entries since the last full load, oldest first.
 
-    def log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self._log_path):
-            return None
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-
-    def state(self) -> tuple[int, int | None, object, int]:
-        """(newest load, first live load, watermark, rows written since it).
-
-        Read from the load log once, then kept up to date by this object's
-        own loads (a single writer is assumed).
+        Read once, then kept up to date by this object's own loads (a single writer is assumed).
+        Compaction keeps the list short.
         """
-        if self._state is None:
-            self._state = self._read_state()
-        return self._state
-
-    def _read_state(self) -> tuple[int, int | None, object, int]:
-        state = (0, None, None, 0)
-        log = self.log()
-        if log is not None:
-            row = log.agg(
-                F.max("load_seq").alias("last"),
-                F.max(F.when(F.col("full_load"), F.col("load_seq"))).alias("base"),
-            ).first()
-            if row["last"] is not None:
-                live = log.where(F.col("load_seq") >= row["base"]).agg(
-                    F.max("watermark"), F.sum("rows")
-                ).first()
-                state = (row["last"], row["base"], live[0], live[1] or 0)
-        return self._recover_unlogged(state)
-
-    def _recover_unlogged(self, state):
-        """Fold in loads whose folders were written but whose log entries were
-        not (a run stopped between the two); they count as incremental loads."""
-        last, base, wm, rows = state
-        if not path_exists(self.spark, self.path):
-            return state
-        try:
-            stored = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return state
-        extra = (
-            stored.where(F.col("load_seq") > last)
-            .groupBy("load_seq").agg(F.max(TS).alias("wm"), F.count(F.lit(1)).alias("n"))
-            .orderBy("load_seq").collect()
-        )
-        for r in extra:
-            if base is None:
-                base = r["load_seq"]
-            marks = [w for w in (wm, r["wm"]) if w is not None]
-            last, wm, rows = r["load_seq"], (max(marks) if marks else None), rows + r["n"]
-        return last, base, wm, rows
+        if self._live is None:
+            self._live = []
+            if path_exists(self.spark, self._log_path):
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
+                base = log.where("full_load").agg(F.max("load_seq")).first()[0]
+                if base is not None:
+                    self._live = [tuple(r) for r in log.where(F.col("load_seq") >= base).orderBy("load_seq").collect()]
+        return self._live
+
+    def watermark(self):
+        """The newest timestamp among the live rows."""
+        return self.loads()[-1][3] if self.loads() else None
+
+    def is_empty(self) -> bool:
+        return not any(entry[5] for entry in self.loads())
 
     @contextmanager
     def batched_log(self):
-        """Buffer load-log entries and write them once at the end (for many
-        small loads in a row); loads written but not yet logged are recovered
-        from their folders when the table is opened again."""
+        """Buffer load-log entries and write them once at the end."""
         self._pending = []
         try:
             yield self
-        finally:
-            pending, self._pending = self._pending, None
-            if pending:
-                self.spark.createDataFrame(pending, _LOG_SCHEMA).write.mode("append").parquet(self._log_path)
+        except BaseException:
+            self._pending = self._live = None
+            raise
+        pending, self._pending = self._pending, None
+        self._write_log(pending)
 
-    def exists(self) -> bool:
-        return self.state()[0] > 0
+    def _write_log(self, entries: list[tuple]) -> None:
+        if entries:
+            # One file, so that either all entries count or none.
+            self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
     def read(self) -> DataFrame | None:
-        """The live fact: per key, the row of the newest load since the last full load."""
-        last, base, _, _ = self.state()
-        if last == 0:
+        """The live fact: per key, the row of the newest load since the last full load.
+
+        The full load only gives up the keys that later loads replaced, so it is not shuffled while
+        those are few, and filters on its columns reach the scan.
+        """
+        loads = [entry for entry in self.loads() if entry[4] or entry[5]]
+        if not loads:
             return None
-        if base == last:
-            return self.spark.read.parquet(self._load_path(last)).select(*self.columns)
-        loads = self.spark.read.parquet(self.path).where(F.col("load_seq") >= base)
-        newest = Window.partitionBy(KEY).orderBy(F.col("load_seq").desc())
-        return (
-            loads.withColumn("__r", F.row_number().over(newest))
-            .where(F.col("__r") == 1)
-            .select(*self.columns)
+        base = self.spark.read.parquet(f"{self.path}/{loads[0][1]}").select(*self.columns)
+        if len(loads) == 1:
+            return base
+        later = (
+            self.spark.read.option("basePath", self.path)
+            .parquet(*(f"{self.path}/{entry[1]}" for entry in loads[1:]))
         )
+        newest = Window.partitionBy(KEY).orderBy(F.col("load_seq").desc())
+        later = later.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") == 1).select(*self.columns)
+        return upsert_by_key(base, later)
 
-    def _append(self, rows: DataFrame, full: bool) -> int:
-        seq = self.state()[0] + 1
+    def _append(self, rows: DataFrame, full: bool, replaces_newest: bool = False) -> int:
+        live = self.loads()
+        seq = live[-1][0] + 1 if live else 1
+        folder = f"load_seq={seq}/run={uuid.uuid4().hex}"
         # The load's row count and newest timestamp are observed while it is
         # written, so recording them costs no extra pass.
         seen = Observation(f"fact_load_{seq}")
         observed = rows.select(*self.columns).observe(
             seen, F.max(TS).alias("watermark"), F.count(F.lit(1)).alias("rows")
         )
-        observed.write.mode("errorifexists").parquet(self._load_path(seq))
+        observed.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         stats = seen.get
-        entry = (seq, datetime.now(timezone.utc), stats["watermark"], full, stats["rows"])
+        marks = [m for m in (None if full else self.watermark(), stats["watermark"]) if m is not None]
+        entry = (seq, folder, datetime.now(timezone.utc), max(marks, default=None), full, stats["rows"])
+        self._live = [entry] if full else [*live, entry]
+        if replaces_newest:
+            # Corrections may have moved the newest row back.
+            newest = self.read().agg(F.max(TS)).first()[0]
+            entry = (*entry[:3], newest, *entry[4:])
+            self._live[-1] = entry
         if self._pending is not None:
             self._pending.append(entry)
         else:
-            self.spark.createDataFrame([entry], _LOG_SCHEMA).write.mode("append").parquet(self._log_path)
-        _, base, wm, total = self.state()
-        if full:
-            self._state = (seq, seq, stats["watermark"], stats["rows"])
-        else:
-            marks = [w for w in (wm, stats["watermark"]) if w is not None]
-            self._state = (seq, base, max(marks) if marks else None, total + stats["rows"])
+            self._write_log([entry])
         return seq
 
     def load_full(self, source: DataFrame) -> int:
@@ -200,16 +176,12 @@ class FactTable:
         """Load the source rows above the watermark; a full load when the fact
         is missing or empty. NULL-time rows never pass an incremental load.
         Returns the load number, or None when nothing could pass."""
-        last, _, wm, rows = self.state()
-        if last == 0 or rows == 0:
+        if self.is_empty():
             return self.load_full(source)
-        if lookback:
-            # A lookback can replace a row by an earlier one, so take the
-            # watermark from the live rows rather than from the log.
-            wm = self.read().agg(F.max(TS)).first()[0]
-        if wm is None:
+        if self.watermark() is None:
             return None
-        return self._append(source.where(watermark_condition(wm, lookback)), full=False)
+        rows = source.where(watermark_condition(self.watermark(), lookback))
+        return self._append(rows, full=False, replaces_newest=bool(lookback))
 
     def full_load(self, source: DataFrame) -> DataFrame:
         self.load_full(source)
@@ -219,9 +191,9 @@ class FactTable:
         self.load_incremental(source, lookback)
         return self.read()
 
-    def compact(self) -> DataFrame:
-        """Write the live rows as one new full load."""
+    def compact(self, min_loads: int = 2) -> DataFrame | None:
+        """Write the live rows as one new full load, if they lie in ``min_loads`` loads or more."""
         live = self.read()
-        if live is None:
-            return None
+        if live is None or len(self.loads()) < min_loads:
+            return live
         return self.full_load(live)

@@ -242,12 +242,13 @@ def merchant_daily_distinct_accounts_approx(fact: DataFrame, lg_config_k: int =
     standard error of about 1.04 / sqrt(2 ** lg_config_k) (1.6% by default).
     Sketches merge map-side, so a hot merchant costs one sketch per task.
     """
+    account = F.concat(F.lit("a"), "account_id")  # sketches pass over empty strings
     return (
         fact.where(F.col("merchant_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
         .groupBy("merchant_id", event_date("transaction_timestamp").alias("transaction_date"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("accounts_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(account, lg_config_k)).alias("accounts_approx"),
         )
     )
 
@@ -255,9 +256,9 @@ def merchant_daily_distinct_accounts_approx(fact: DataFrame, lg_config_k: int =
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def epoch_seconds(ts: str) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock timestamp (no zone)."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
+def epoch_micros(ts: str) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp (no zone)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
 def account_velocity(fact: DataFrame, window_seconds: int = 3600, bucket_seconds: int = 86_400) -> DataFrame:
@@ -272,11 +273,12 @@ def account_velocity(fact: DataFrame, window_seconds: int = 3600, bucket_seconds
     """
     if window_seconds > bucket_seconds:
         raise ValueError("the window must not be longer than a bucket")
+    window, bucket = window_seconds * 1_000_000, bucket_seconds * 1_000_000
     rows = fact.where(F.col("account_id").isNotNull() & F.col("transaction_timestamp").isNotNull()).select(
         "transaction_id", "account_id", "transaction_timestamp", "amount",
-        epoch_seconds("transaction_timestamp").alias("__t"),
-    ).withColumn("__bucket", F.floor(F.col("__t") / bucket_seconds))
-    near_end = (F.col("__bucket") + 1) * bucket_seconds - F.col("__t") <= window_seconds
+        epoch_micros("transaction_timestamp").alias("__t"),
+    ).withColumn("__bucket", F.expr(f"__t div {bucket}") - F.when(F.expr(f"__t % {bucket} < 0"), 1).otherwise(0))
+    near_end = (F.col("__bucket") + 1) * bucket - F.col("__t") <= window
     copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     spread = rows.withColumn("__context", F.explode(copies)).withColumn(
         "__bucket", F.col("__bucket") + F.col("__context").cast("long")
@@ -284,7 +286,7 @@ def account_velocity(fact: DataFrame, window_seconds: int = 3600, bucket_seconds
     w = (
         Window.partitionBy("account_id", "__bucket")
         .orderBy("__t")
-        .rangeBetween(-window_seconds, 0)
+        .rangeBetween(-window, 0)
     )
     counted = spread.select(
         "transaction_id", "account_id", "transaction_timestamp", "__context",

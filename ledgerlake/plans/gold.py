@@ -12,6 +12,9 @@ from ledgerlake.sources.tables import TableStore
 
 GOLD_TABLES = ("dim_customers", "dim_accounts", "dim_merchant", "dim_date", "fact_transactions", "fraud_summary")
 
+# Incremental loads that the stored fact gathers before they are folded into one.
+MAX_LOADS = 30
+
 
 def fact_table(store: TableStore) -> FactTable:
     return FactTable(store.spark, store.path("gold", "fact_transactions"))
@@ -35,7 +38,9 @@ def gold_build(store: TableStore, silver: dict[str, DataFrame]) -> DataFrame:
         "dim_merchant": store.overwrite(marts.dim_merchant(silver["merchants"]), "gold", "dim_merchant"),
         "dim_date": store.overwrite(marts.dim_date(marts.date_spine(spark)), "gold", "dim_date"),
     }
-    fact = fact_table(store).incremental_load(marts.fact_transactions(enriched))
+    stored = fact_table(store)
+    stored.load_incremental(marts.fact_transactions(enriched))
+    fact = stored.compact(min_loads=MAX_LOADS)
     written["fact_transactions"] = fact
     written["fraud_summary"] = store.overwrite(marts.fraud_summary(fact), "gold", "fraud_summary")
     return row_counts(written)

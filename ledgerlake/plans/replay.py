@@ -93,7 +93,7 @@ def replay_batches(
     batches = store.overwrite(prepared, "work", "enriched_batches", partition_by=[BATCH])
     with fact.batched_log():
         for i, t in enumerate(batch_times):
-            if fact.state()[3] == 0:
+            if fact.is_empty():
                 # Nothing loaded yet: the full source of this run.
                 everything = transactions.where(F.col(INGESTED_AT) <= instant(t))
                 known = merchants.where(F.col(INGESTED_AT) <= instant(t))

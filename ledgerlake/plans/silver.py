@@ -3,13 +3,10 @@ historize accounts, and fail when a silver table ends up empty."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlake.functions.columns import instant, micros, utc_date
+from ledgerlake.functions.columns import instant, micros
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.quality import enforce_non_empty, non_empty_report, row_counts
@@ -18,23 +15,6 @@ from ledgerlake.sources.tables import TableStore
 
 HISTORY_TABLE = "accounts"
 
-_APPLIED = T.StructType([
-    T.StructField(INGESTED_AT, T.TimestampType()),
-    T.StructField("as_of", T.DateType()),
-    T.StructField("applied_at", T.TimestampType()),
-])
-
-
-def _applied_log(store: TableStore, name: str) -> str:
-    return store.path("silver", f"{name}_applied_snapshots")
-
-
-def applied_snapshots(store: TableStore, name: str = HISTORY_TABLE) -> DataFrame | None:
-    if not store.exists("silver", f"{name}_applied_snapshots"):
-        return None
-    return store.spark.read.schema(_APPLIED).parquet(_applied_log(store, name))
-
-
 def extend_account_history(
     store: TableStore,
     bronze_accounts: DataFrame,
@@ -42,16 +22,17 @@ def extend_account_history(
     null_safe: bool = False,
 ) -> DataFrame:
     """Apply every account snapshot newer than the last applied one to the
-    stored history, write the new version, and record the applied loads.
+    stored history and write the new version, which notes the last applied load.
 
     With nothing pending the stored history is returned unchanged. A NULL
     account id in a pending snapshot fails the run.
     """
     history = store.read_version("silver", name)
-    applied = applied_snapshots(store, name)
-    last = applied.agg(F.max(micros(INGESTED_AT))).first()[0] if applied is not None else None
+    live = store.live_version("silver", name)
+    last = live["loaded_until"] if live else None
     pending_raw = bronze_accounts if last is None else bronze_accounts.where(F.col(INGESTED_AT) > instant(last))
-    if pending_raw.isEmpty():
+    newest = pending_raw.agg(F.max(micros(INGESTED_AT))).first()[0]
+    if newest is None:
         if history is not None:
             return history
         empty = store.spark.createDataFrame([], hist.build_history(
@@ -59,14 +40,7 @@ def extend_account_history(
         return store.write_version(empty, "silver", name)
     prepared = hist.prepare_snapshots(pending_raw)
     updated = hist.build_history(prepared, history, null_safe=null_safe).select(*HISTORY_COLUMNS)
-    written = store.write_version(updated, "silver", name)
-    loads = pending_raw.select(INGESTED_AT).distinct().select(
-        INGESTED_AT,
-        utc_date(INGESTED_AT).alias("as_of"),
-        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("applied_at"),
-    )
-    loads.write.mode("append").parquet(_applied_log(store, name))
-    return written
+    return store.write_version(updated, "silver", name, loaded_until=newest)
 
 
 def silver_refresh(store: TableStore, bronze: dict[str, DataFrame]) -> DataFrame:

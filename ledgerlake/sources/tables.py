@@ -5,7 +5,8 @@ A :class:`TableStore` keeps every layer as Parquet folders under one root
 folder. Tables a job both reads and rewrites (account history) are written as
 numbered versions, so a job never overwrites the files it is reading and a
 failed write leaves the previous version live. The live version is the
-newest entry of a small Parquet log next to the versions.
+newest entry of a small Parquet log next to the versions. Every write has a folder of its own, so
+what a stopped run left behind is never read and never in the way.
 """
 
 from __future__ import annotations
@@ -70,6 +71,8 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 _VERSION_LOG = T.StructType([
     T.StructField("version", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("loaded_until", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
 ])
 
@@ -117,32 +120,36 @@ class TableStore:
     def _log(self, layer: str, name: str) -> str:
         return f"{self.path(layer, name)}/_versions"
 
-    def live_version(self, layer: str, name: str) -> int | None:
-        if not self.exists_log(layer, name):
+    def live_version(self, layer: str, name: str):
+        """The newest log entry (version, folder, loaded_until, written_at), or None."""
+        if not path_exists(self.spark, self._log(layer, name)):
             return None
-        row = self.spark.read.parquet(self._log(layer, name)).agg(F.max("version")).first()
-        return row[0]
-
-    def exists_log(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self._log(layer, name))
-
-    def write_version(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Write ``df`` as the next version, then make it live."""
-        version = (self.live_version(layer, name) or 0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path(layer, name)}/v{version:06d}")
+        log = self.spark.read.schema(_VERSION_LOG).parquet(self._log(layer, name))
+        return log.orderBy(F.desc("version"), F.desc("written_at")).first()
+
+    def write_version(self, df: DataFrame, layer: str, name: str, loaded_until: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version, then make it live.
+
+        ``loaded_until`` notes how far the version has taken in its source. As it is part of the entry
+        that makes the version live, a stopped run never applies anything twice.
+        """
+        live = self.live_version(layer, name)
+        version = (live["version"] if live else 0) + 1
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path(layer, name)}/{folder}")
         entry = self.spark.createDataFrame(
-            [(version, datetime.now(timezone.utc))], _VERSION_LOG
+            [(version, folder, loaded_until, datetime.now(timezone.utc))], _VERSION_LOG
         )
-        entry.write.mode("append").parquet(self._log(layer, name))
+        entry.coalesce(1).write.mode("append").parquet(self._log(layer, name))
         if self.register:
-            self.register_table(layer, name, f"{self.path(layer, name)}/v{version:06d}")
+            self.register_table(layer, name, f"{self.path(layer, name)}/{folder}")
         return self.read_version(layer, name)
 
     def read_version(self, layer: str, name: str) -> DataFrame | None:
-        version = self.live_version(layer, name)
-        if version is None:
+        live = self.live_version(layer, name)
+        if live is None:
             return None
-        return self.spark.read.parquet(f"{self.path(layer, name)}/v{version:06d}")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{live['folder']}")
 
     def publish_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish a query under ``<layer>_<name>`` without storing rows."""

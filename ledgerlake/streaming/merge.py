@@ -33,6 +33,7 @@ from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
 from ledgerlake.sources.tables import TableStore, path_exists
+from ledgerlake.streaming.ingest import ANY_AGE
 
 KEY = "transaction_id"
 BATCH = "batch"
@@ -100,19 +101,17 @@ class LatestRowState:
 
 def parquet_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: T.StructType,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching
-    ``file_pattern``) as a stream."""
-    reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    """The Parquet table at ``path``, one file or a folder to which files are added, as a stream."""
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The source takes a plain path for a folder; a pattern may also name a single file.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 Publisher = Callable[[DataFrame, DataFrame, int], None]
@@ -240,15 +239,14 @@ class SummaryPublisher:
 
 def stream_table(
     store: TableStore,
-    source_folder: str,
+    source: str,
     schema: T.StructType,
     publisher,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream to completion and return the published table."""
     spark = store.spark
     state = LatestRowState(spark, store.path("stream", "transactions_state"), schema)
-    stream = parquet_stream(spark, source_folder, schema, file_pattern, max_files_per_trigger)
+    stream = parquet_stream(spark, source, schema, max_files_per_trigger)
     maintain(stream, state, store.path("stream", "transactions_checkpoint"), publisher)
     return publisher.read()

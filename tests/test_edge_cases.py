@@ -368,20 +368,58 @@ def test_velocity_does_not_depend_on_buckets(spark):
         risk.account_velocity(fact, window_seconds=7200, bucket_seconds=3600)
 
 
-def test_fact_table_recovers_unlogged_loads(spark, tmp_path):
+def test_a_stopped_load_leaves_the_fact_as_it_was(spark, tmp_path):
     day = dt.datetime(2024, 1, 10)
     path = str(tmp_path / "fact")
-    fact = FactTable(spark, path)
-    with fact.batched_log():
-        fact.load_full(_fact(spark, [("T1", "A", "M", "purchase", 1.0, "web", day, "approved", False)]))
-        fact.load_incremental(_fact(spark, [("T1", "A", "M", "purchase", 2.0, "web", day + dt.timedelta(days=1), "approved", False)]))
-        # The log is not written yet: a fresh reader recovers both loads from their folders.
-        reopened = FactTable(spark, path)
-        assert [r.amount for r in reopened.read().collect()] == [2.0]
-        assert reopened.state()[2] == day + dt.timedelta(days=1)
+    old = _fact(spark, [("T1", "A", "M", "purchase", 1.0, "web", day, "approved", False)])
+    new = _fact(spark, [("T1", "A", "M", "purchase", 2.0, "web", day + dt.timedelta(days=1), "approved", False)])
+    FactTable(spark, path).load_full(old)
+    with pytest.raises(KeyboardInterrupt):
+        fact = FactTable(spark, path)
+        with fact.batched_log():
+            fact.load_incremental(new)
+            raise KeyboardInterrupt  # after the data, before the log
+    (tmp_path / "fact" / "load_seq=2" / "run=half" / "_temporary").mkdir(parents=True)  # while writing
+    again = FactTable(spark, path)
+    assert [r.amount for r in again.read().collect()] == [1.0]
+    assert [r.amount for r in again.incremental_load(new).collect()] == [2.0]
     assert [r.amount for r in FactTable(spark, path).read().collect()] == [2.0]
 
 
+def test_a_plain_load_after_a_lookback_uses_the_live_rows_time(spark, tmp_path):
+    day = dt.datetime(2024, 1, 10)
+    row = lambda key, hours: (key, "A", "M", "purchase", 1.0, "web", day + dt.timedelta(hours=hours), "approved", False)
+    fact = FactTable(spark, str(tmp_path / "fact"))
+    fact.load_full(_fact(spark, [row("T1", 0), row("T2", 20)]))
+    fact.load_incremental(_fact(spark, [row("T2", 10)]), lookback=dt.timedelta(days=1))
+    for table in (fact, FactTable(spark, str(tmp_path / "fact"))):
+        assert table.watermark() == day + dt.timedelta(hours=10)
+    assert fact.incremental_load(_fact(spark, [row("T3", 15), row("T4", 9)])).count() == 3
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_the_watermark_is_the_same_in_every_time_zone(spark, zone):
+    day = dt.datetime(2024, 1, 10, 12)
+    row = lambda key, hours: (key, "A", "M", "purchase", 1.0, "web", day + dt.timedelta(hours=hours), "approved", False)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        source = _fact(spark, [row("before", -4), row("same", 0), row("after", 6)])
+        assert [r.transaction_id for r in high_watermark_filter(source, _fact(spark, [row("T", 0)])).collect()] == ["after"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_filters_reach_the_scan_after_an_incremental_load(spark, tmp_path):
+    day = dt.datetime(2024, 1, 10)
+    row = lambda key, hours: (key, "A", "M", "purchase", 1.0, "web", day + dt.timedelta(hours=hours), "approved", False)
+    fact = FactTable(spark, str(tmp_path / "fact"))
+    fact.load_full(_fact(spark, [row("T1", 0), row("T2", 1)]))
+    recent = fact.incremental_load(_fact(spark, [row("T2", 5)])).where("transaction_timestamp > timestamp_ntz'2024-01-10 02:00:00'")
+    assert [r.transaction_id for r in recent.collect()] == ["T2"]
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(transaction_timestamp" in plan
+
+
 def test_fact_compaction_keeps_the_rows(spark, tmp_path):
     day = dt.datetime(2024, 1, 10)
     fact = FactTable(spark, str(tmp_path / "fact"))
@@ -395,5 +433,19 @@ def test_fact_compaction_keeps_the_rows(spark, tmp_path):
     before = spark.createDataFrame(before.collect(), before.schema)
     after = fact.compact()
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
-    assert fact.state()[1] == fact.state()[0]
+    assert len(fact.loads()) == 1
     assert FactTable(spark, str(tmp_path / "fact")).read().count() == 2
+
+
+def test_velocity_leaves_out_what_comes_a_moment_later(spark):
+    at = dt.datetime(2024, 1, 10, 12, 0, 0, 100_000)
+    fact = _fact(spark, [(k, "A", "M", "purchase", 1.0, "web", at + dt.timedelta(seconds=s), "approved", False)
+                         for k, s in (("T1", 0), ("T2", 0.8), ("T3", 3600.5))])
+    found = {r.transaction_id: r.transactions_window for r in risk.account_velocity(fact).collect()}
+    assert found == {"T1": 1, "T2": 2, "T3": 2}
+
+
+def test_an_empty_account_id_counts_as_an_account(spark):
+    at = dt.datetime(2024, 1, 10)
+    fact = _fact(spark, [(str(i), a, "M", "purchase", 1.0, "web", at, "approved", False) for i, a in enumerate(["", "B", "B", None])])
+    assert risk.merchant_daily_distinct_accounts_approx(fact).first()["accounts_approx"] == 2

@@ -47,8 +47,22 @@ def test_history_extends_with_later_snapshots(spark, tmp_path):
     for cut in loads:
         silver.extend_account_history(store, accounts.where(F.col("_ingested_at") <= F.lit(cut)))
     assert _same(store.read_version("silver", "accounts"), layers.account_history)
-    applied = silver.applied_snapshots(store).count()
-    assert applied == len(loads)
+    assert store.live_version("silver", "accounts")["version"] == len(loads)
+
+
+def test_a_stopped_history_run_can_be_repeated(spark, tmp_path, monkeypatch):
+    layers = Layers.from_folder(spark, data_dir("sf0.001"))
+    accounts = layers.bronze["accounts"]
+    first = accounts.agg(F.min("_ingested_at")).first()[0]
+    store = TableStore(spark, str(tmp_path / "lake"))
+    silver.extend_account_history(store, accounts.where(F.col("_ingested_at") <= F.lit(first)))
+
+    with monkeypatch.context() as patch:  # after the data is written, before the version is live
+        patch.setattr(TableStore, "_log", lambda self, layer, name: str(tmp_path / "missing"))
+        silver.extend_account_history(store, accounts)
+    for _ in range(2):
+        silver.extend_account_history(store, accounts)
+    assert _same(store.read_version("silver", "accounts"), layers.account_history)
 
 
 def test_summary_counts_add_up_to_the_fact(spark):

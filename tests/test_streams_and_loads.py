@@ -4,6 +4,8 @@ daily CSV export reads back exactly."""
 
 import datetime as dt
 import math
+import os
+import time
 
 import numpy as np
 import pytest
@@ -18,8 +20,9 @@ from ledgerlake.operators.incremental import FactTable
 from ledgerlake.plans.layers import Layers
 from ledgerlake.plans.replay import replay_batches
 from ledgerlake.reference_sql import reference_sql
-from ledgerlake.schemas import INGESTED_AT, TRANSACTION_COLUMNS
+from ledgerlake.schemas import ENTITIES, INGESTED_AT, TRANSACTION_COLUMNS, TRANSACTIONS
 from ledgerlake.sources.tables import TableStore, read_bronze
+from ledgerlake.streaming.ingest import ingest_transaction_files
 from ledgerlake.streaming.merge import FactPublisher, SilverPublisher, SummaryPublisher, stream_table
 
 
@@ -280,3 +283,26 @@ def test_snapshot_lines_keep_bad_values_and_pinned_load_times(spark, tmp_path):
     assert (rows[0].category, rows[0].mcc_code, rows[0].is_foreign) == (" Grocery ", None, None)
     assert {r._ingested_at for r in rows} == {dt.datetime(2024, 1, 1, 22)}
     assert all(r._source_file == path for r in rows)
+
+
+def test_files_much_older_than_the_newest_are_loaded_once(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    header = ",".join(f.name for f in TRANSACTIONS.fields)
+    for k, (name, age_days) in enumerate([("new.csv", 0), ("old.csv", 400)]):
+        with open(f"{landing}/{name}", "w") as file:
+            file.write(f'{header}\nT{k},A,M,purchase,1.0,"we\nb",2024-01-01 00:00:00,approved,false\n')
+        then = time.time() - age_days * 86_400
+        os.utime(f"{landing}/{name}", (then, then))
+        assert ingest_transaction_files(spark, landing, table, checkpoint)["files_loaded"] == 1
+    assert ingest_transaction_files(spark, landing, table, checkpoint) == {"files_loaded": 0, "rows_total": 2}
+    assert {r.channel for r in spark.read.parquet(table).collect()} == {"we\nb"}
+
+
+def test_stream_jobs_read_a_table_that_is_a_folder(spark, tmp_path):
+    for entity in ENTITIES:
+        read_bronze(spark, data_dir("sf0.001"), entity).repartition(3).write.parquet(str(tmp_path / f"bronze_{entity}.parquet"))
+    for base in (str(tmp_path), data_dir("sf0.001")):
+        found, wanted = jobs.stream_silver_transactions(spark, base), jobs.silver_transactions(spark, data_dir("sf0.001"))
+        assert found.count() == wanted.count() > 0
+        assert found.select(*wanted.columns).exceptAll(wanted).isEmpty()
