@@ -98,11 +98,11 @@ def _deal(parts: int, n: int):
         for k, batch in enumerate(slices(batches)):
             hashes, owners = ngram_hashes(batch.column("text"), n)
             size = np.bincount(owners, minlength=batch.num_rows)
-            print_ = np.zeros(batch.num_rows, np.uint64)
-            np.add.at(print_, owners, _mix(hashes + _MIX))
+            prints = np.zeros(batch.num_rows, np.uint64)
+            np.add.at(prints, owners, _mix(hashes + _MIX))
             name = task << 24 | k
             ids = pc.fill_null(batch.column("_row"), 0).to_numpy(zero_copy_only=False)
-            rows = [(-1 - name % parts, name, _planes(ids.view(np.uint64)), _planes(print_), _planes(size))]
+            rows = [(-1 - name % parts, name, _planes(ids.view(np.uint64)), _planes(prints), _planes(size))]
             part = (hashes >> shift).astype(np.int64)
             stops = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
             rows += [(int(part[a]), name, *_pack(hashes[a:b], owners[a:b]), b"")
@@ -180,8 +180,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Step 4: links (a, b) between fingerprints that connect all texts that links connect."""
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Step 4: (node, component) for every fingerprint that has a link."""
     postings = sets.select(
         "print", "size", F.size("grams").alias("common"),
         F.posexplode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("place", "gram"))
@@ -227,7 +227,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                >= percent * (F.col("size_x") + F.col("size_y"))))
         .select(F.least("print_x", "print_y").alias("a"), F.greatest("print_x", "print_y").alias("b"))
         .distinct())
-    return links.union(stored(_verified(rest, sets, percent), "links"))
+    # Links between groups join the groups, so the links inside them are not needed again.
+    rest = _verified(rest, sets, percent)
+    for side in ("a", "b"):
+        rest = (rest.join(groups, F.col(side) == F.col("node"), "left")
+                .withColumn(side, F.coalesce("component", side)).drop("node", "component"))
+    joined = connected_components(rest).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    new = joined.join(groups, "component", "left_anti").select("component", "joined")
+    return (groups.join(joined, "component", "left")
+            .select("node", F.coalesce("joined", "component").alias("component")).union(new))
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -248,7 +256,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
         found.where("grams is not null").groupBy("print")
         .agg(F.first("size").alias("size"), F.first("grams").alias("grams"), F.first("prefix").alias("prefix")),
         "sets")
-    groups = connected_components(_links(sets, percent))
+    groups = _groups(sets, percent)
     smallest = (
         found.where("print is not null").groupBy("print").agg(F.min("_row").alias("first"))
         .join(groups, F.col("print") == F.col("node"), "left")
