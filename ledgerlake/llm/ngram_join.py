@@ -194,9 +194,11 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     postings = stored(postings.join(lists, "gram"), "postings")
 
     guesses = []
+    # An edited copy has n-grams of its own, its original hardly any: it is the best leader.
+    own = (F.col("size") - F.col("common")) / F.col("size")
     for k in range(LEADER_ROUNDS):
-        leaders = postings.groupBy("gram").agg(
-            F.min_by("print", F.xxhash64("print", F.lit(k))).alias("leader"))
+        order = F.struct(own if k == 0 else F.lit(0.0), F.xxhash64("print", F.lit(k)))
+        leaders = postings.groupBy("gram").agg(F.min_by("print", order).alias("leader"))
         guesses.append(
             postings.join(leaders, "gram").where("print <> leader")
             .groupBy("print", "leader").agg(F.count("*").alias("n"))
