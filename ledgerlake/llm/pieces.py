@@ -25,7 +25,8 @@ import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 200_000
+TEXT_BYTES = 2 << 20  # text handled at a time
 NORMAL, CONTROL, BYTE = 1, 3, 6
 MERGES = 2
 
@@ -165,7 +166,7 @@ class KnownChunks:
     It forgets everything when it holds more than ``limit`` chunks.
     """
 
-    def __init__(self, limit: int = 1_500_000):
+    def __init__(self, limit: int = 400_000):
         self.limit = limit
         self.texts = pa.array([], pa.string())
 

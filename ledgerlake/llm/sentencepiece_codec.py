@@ -15,10 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.pieces import KnownChunks, PieceModel, blocks, chunks, relax
+from ledgerlake.llm.pieces import TEXT_BYTES, KnownChunks, PieceModel, blocks, chunks, relax
 from ledgerlake.llm.words import slices
 
 
+DECODED_IDS = 250_000  # decoded at a time
+
+
 def suffix_keys(symbols: np.ndarray, width: int, bits: int) -> np.ndarray:
     """The next ``width`` symbols of every position, as big-endian bytes that sort like them."""
     per = 63 // bits
@@ -168,7 +171,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("d
     inner = [f"_keep{i}" for i in range(len(keep))]
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in inner), shared.value.encode(batch.column("text"))],
                 [*inner, "ids"])
@@ -187,7 +190,7 @@ def decode_texts(tokens: DataFrame, model: PieceModel) -> DataFrame:
     tokens = tokens.drop("decoded")
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, "ids", DECODED_IDS, pc.list_value_length):
             ids = pc.coalesce(batch.column("ids"), pa.scalar([], pa.list_(pa.int32())))
             yield batch.append_column("decoded", decode_batch(shared.value, ids))
 

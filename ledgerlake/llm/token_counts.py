@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.pieces import KnownChunks, PieceModel, blocks, chunks, relax
+from ledgerlake.llm.pieces import TEXT_BYTES, KnownChunks, PieceModel, blocks, chunks, relax
 from ledgerlake.llm.words import slices
 
 
@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Counter(model))
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_BYTES):
             counts = shared.value.count(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

@@ -27,10 +27,13 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds at most ``max_bytes`` of text, or one row."""
+           max_bytes: int = SLICE_BYTES, size=pc.binary_length) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds at most ``max_bytes`` of text, or one row.
+
+    ``size`` measures other columns than text, and ``max_bytes`` is then in its unit.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        sizes = pc.fill_null(size(batch.column(column)), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
