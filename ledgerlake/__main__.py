@@ -7,8 +7,9 @@
     python -m ledgerlake report fraud_summary --bronze /data/bronze --out /data/reports/fraud_summary
 
 The landing folder holds one sub-folder per entity (``customers``,
-``accounts``, ``merchants``, ``transactions``) of headed CSV files. Each
-layer command reads only what the layer before it wrote under ``--lake``, so
+``accounts``, ``merchants``, ``transactions``) of headed CSV files. A file's
+modification time counts as its load time, so snapshots landed together apply
+in their order. Each layer command reads only what the layer before it wrote under ``--lake``, so
 the commands can run as separate scheduled steps.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 from ledgerlake import jobs
 from ledgerlake.plans import bronze, gold, silver
 from ledgerlake.schemas import ENTITIES
+from ledgerlake.sources.csv import file_times
 from ledgerlake.sources.tables import TableStore
 
 REPORTS = sorted(
@@ -55,10 +57,10 @@ def main(argv: list[str] | None = None) -> int:
         getattr(jobs, args.name)(spark, args.bronze).write.mode("overwrite").parquet(args.out)
         return 0
     store = TableStore(spark, args.lake, register=True)
-    if args.command == "refresh":
-        bronze.end_to_end_refresh(store, _landing(args.landing)).show()
-    elif args.command == "bronze":
-        bronze.bronze_load(store, _landing(args.landing)).show()
+    if args.command in ("refresh", "bronze"):
+        landing = _landing(args.landing)
+        job = bronze.end_to_end_refresh if args.command == "refresh" else bronze.bronze_load
+        job(store, landing, file_times(spark, landing.values())).show()
     elif args.command == "silver":
         silver.silver_refresh(store, bronze.read_bronze_tables(store)).show()
     else:

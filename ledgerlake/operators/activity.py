@@ -313,30 +313,24 @@ def shared_contact_customers(customers: DataFrame) -> DataFrame:
 
 
 def dataset_summary(customers: DataFrame, history: DataFrame, merchants: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row of data set totals, built as a union of one-row aggregates
-    folded into a single row (no join between them)."""
+    """One row of data set totals, built as a union of one-row aggregates, one
+    per table, folded into a single row (no join between them)."""
     parts = [
-        customers.agg(F.countDistinct("customer_id").alias("v")).withColumn("k", F.lit("customers")),
-        history.agg(F.countDistinct("account_id").alias("v")).withColumn("k", F.lit("accounts")),
-        merchants.agg(F.countDistinct("merchant_id").alias("v")).withColumn("k", F.lit("merchants")),
-        fact.agg(F.countDistinct(event_date("transaction_timestamp")).alias("v")).withColumn("k", F.lit("days")),
-        fact.agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("transactions")),
-        fact.agg(count_true("is_fraud").alias("v")).withColumn("k", F.lit("frauds")),
+        customers.agg(F.countDistinct("customer_id").alias("customers")),
+        history.agg(F.countDistinct("account_id").alias("accounts")),
+        merchants.agg(F.countDistinct("merchant_id").alias("merchants")),
+        # Counted per day first, so that the fact is read once.
+        fact.groupBy(event_date("transaction_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), count_true("is_fraud").alias("f"))
+        .agg(F.count("day").alias("days"), F.coalesce(F.sum("n"), F.lit(0)).alias("transactions"),
+             F.coalesce(F.sum("f"), F.lit(0)).alias("frauds")),
     ]
     stacked = parts[0]
     for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-
-    def pick(name: str):
-        return F.max(F.when(F.col("k") == name, F.col("v")))
-
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
     return stacked.agg(
-        pick("customers").alias("customers"),
-        pick("accounts").alias("accounts"),
-        pick("merchants").alias("merchants"),
-        pick("days").alias("days"),
-        pick("transactions").alias("transactions"),
-        safe_ratio(pick("frauds"), pick("transactions")).alias("fraud_rate"),
+        *(F.max(c).alias(c) for c in ("customers", "accounts", "merchants", "days", "transactions")),
+        safe_ratio(F.max("frauds"), F.max("transactions")).alias("fraud_rate"),
     )
 
 

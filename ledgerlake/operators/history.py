@@ -217,17 +217,24 @@ def change_log(history: DataFrame) -> DataFrame:
 def status_trend(history: DataFrame, snapshot_dates: DataFrame) -> DataFrame:
     """Accounts per recorded status on each snapshot date.
 
-    ``snapshot_dates`` has one row per load date, so it grows with the number
-    of loads, never with the number of accounts; it is broadcast and each
-    version is matched to the dates inside its validity interval.
+    Each version adds one account to its status on its first day and takes it
+    away on its end day. Summed per day, these changes are few rows per load,
+    whatever the number of accounts; their running total holds until the
+    status changes next, and is looked up for each snapshot date.
     """
+    changes = (
+        history.select("status", F.explode(F.array(
+            F.struct(F.col("effective_start_date").alias("day"), F.lit(1).alias("n")),
+            F.struct(F.col("effective_end_date").alias("day"), F.lit(-1).alias("n")),
+        )).alias("c"))
+        .where(F.col("c.day").isNotNull())
+        .groupBy("status", "c.day").agg(F.sum("c.n").alias("n"))
+    )
+    by_day = Window.partitionBy("status").orderBy("day")
+    totals = changes.select(
+        "status", "day", F.lead("day").over(by_day).alias("until"),
+        F.sum("n").over(by_day).alias("accounts"),
+    ).where("accounts > 0")
     d = F.col("as_of_date")
-    valid = (F.col("effective_start_date") <= d) & (
-        F.col("effective_end_date").isNull() | (d < F.col("effective_end_date"))
-    )
-    return (
-        history.select("account_id", "status", "effective_start_date", "effective_end_date")
-        .join(F.broadcast(snapshot_dates.select("as_of_date")), valid, "inner")
-        .groupBy("as_of_date", "status")
-        .agg(F.count(F.lit(1)).alias("accounts"))
-    )
+    holds = (F.col("day") <= d) & (F.col("until").isNull() | (d < F.col("until")))
+    return totals.join(snapshot_dates, holds).select("as_of_date", "status", "accounts")

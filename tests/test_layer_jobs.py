@@ -1,6 +1,8 @@
 """Layer jobs: reruns on unchanged input change nothing, the history and fact
 are extended rather than rebuilt, and an empty silver table fails the run."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ledgerlake import jobs
 from ledgerlake.operators.quality import EmptyTableError
 from ledgerlake.plans import gold, silver
 from ledgerlake.plans.layers import Layers
+from ledgerlake.schemas import ACCOUNTS
+from ledgerlake.sources.csv import file_times, read_csv, with_lineage
 from ledgerlake.sources.tables import TableStore
 
 
@@ -50,6 +54,22 @@ def test_history_extends_with_later_snapshots(spark, tmp_path):
     assert store.live_version("silver", "accounts")["version"] == len(loads)
 
 
+def test_snapshots_landed_together_apply_in_their_own_order(spark, tmp_path):
+    folder = tmp_path / "accounts"
+    folder.mkdir()
+    head = "account_id,customer_id,account_type,status,open_date,close_date\n"
+    # Made-up accounts. The later file comes first by name and by status.
+    for name, status, day in (("b.csv", "frozen", 10), ("a.csv", "active", 40)):
+        (folder / name).write_text(f"{head}ACCT1,CUST1,savings,{status},2023-01-01,\n")
+        os.utime(folder / name, (day * 86_400, day * 86_400))
+    landed = with_lineage(read_csv(spark, str(folder), ACCOUNTS), file_times(spark, [str(folder)]))
+    store = TableStore(spark, str(tmp_path / "lake"))
+    history = silver.extend_account_history(store, landed)
+    rows = [(r.status, str(r.effective_start_date), r.is_current)
+            for r in history.orderBy("effective_start_date").collect()]
+    assert rows == [("frozen", "1970-01-11", False), ("active", "1970-02-10", True)]
+
+
 def test_a_stopped_history_run_can_be_repeated(spark, tmp_path, monkeypatch):
     layers = Layers.from_folder(spark, data_dir("sf0.001"))
     accounts = layers.bronze["accounts"]
