@@ -4,7 +4,8 @@
     python -m ledgerlake bronze  --lake ... --landing ...
     python -m ledgerlake silver  --lake ...
     python -m ledgerlake gold    --lake ...
-    python -m ledgerlake report fraud_summary --bronze /data/bronze --out /data/reports/fraud_summary
+    python -m ledgerlake report fraud_by_risk_segment --lake s3://bucket/lake --out /data/reports/segments
+    python -m ledgerlake report fraud_by_risk_segment --bronze /data/bronze --out /data/reports/segments
 
 The landing folder holds one sub-folder per entity (``customers``,
 ``accounts``, ``merchants``, ``transactions``) of headed CSV files. A file's
@@ -48,13 +49,15 @@ def main(argv: list[str] | None = None) -> int:
         sub.add_parser(name).add_argument("--lake", required=True)
     report = sub.add_parser("report")
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--bronze", required=True, help="folder holding the bronze_*.parquet tables")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bronze", help="folder holding the bronze_*.parquet tables")
+    source.add_argument("--lake", help="lake whose stored silver and gold tables the report reads")
     report.add_argument("--out", required=True, help="folder to write the report to as Parquet")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerlake-{args.command}").getOrCreate()
     if args.command == "report":
-        getattr(jobs, args.name)(spark, args.bronze).write.mode("overwrite").parquet(args.out)
+        getattr(jobs, args.name)(spark, args.lake or args.bronze).write.mode("overwrite").parquet(args.out)
         return 0
     store = TableStore(spark, args.lake, register=True)
     if args.command in ("refresh", "bronze"):

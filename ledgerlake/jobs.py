@@ -16,15 +16,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import utc_date
+from ledgerlake.functions.columns import event_date, utc_date
 from ledgerlake.operators import activity, deliveries, history as hist, marts, merchants as merch, quality, risk
 from ledgerlake.operators.dedupe import dedupe_latest as newest_per_key
-from ledgerlake.operators.incremental import high_watermark_filter as keep_newer
+from ledgerlake.operators.incremental import FactTable, fact_differences, high_watermark_filter as keep_newer
 from ledgerlake.plans import gold, silver
 from ledgerlake.plans.layers import Layers
 from ledgerlake.plans.replay import replay_batches
 from ledgerlake.schemas import INGESTED_AT
-from ledgerlake.sources.tables import TableStore, new_run_folder
+from ledgerlake.sources.tables import TableStore, new_run_folder, stored
 
 # The existing fact of the incremental-load reports: bronze rows loaded
 # before this instant.
@@ -179,6 +179,14 @@ def gold_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.gold_build(store, silver.read_silver(store))
 
 
+def fraud_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the layers, then the dashboard's measures with every subtotal from the stored gold tables."""
+    store = _store(spark, "fraud-dashboard")
+    silver.silver_refresh(store, _layers(spark, base_dir).bronze)
+    gold.gold_build(store, silver.read_silver(store))
+    return gold.refresh_fraud_dashboard(store)
+
+
 # Incremental fact ----------------------------------------------------------
 
 def _before_cutoff(layers: Layers) -> Layers:
@@ -209,22 +217,38 @@ def fact_incremental_lookback(spark: SparkSession, base_dir: str) -> DataFrame:
     return _incremental(spark, base_dir, LOOKBACK)
 
 
-def _replayed(spark: SparkSession, base_dir: str) -> tuple[Layers, DataFrame]:
+def _replayed(spark: SparkSession, base_dir: str) -> tuple[Layers, FactTable]:
     store = _store(spark, "fact-replay")
     layers = _layers(spark, base_dir)
-    fact = replay_batches(store, layers.bronze["transactions"], layers.bronze["merchants"], gold.fact_table(store))
+    fact = gold.fact_table(store)
+    replay_batches(store, layers.bronze["transactions"], layers.bronze["merchants"], fact)
     return layers, fact
 
 
 def fact_daily_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact left by one incremental load per landing batch, in arrival order."""
-    return _replayed(spark, base_dir)[1]
+    return _replayed(spark, base_dir)[1].read()
+
+
+def fact_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The replayed fact with all its loads folded into one, so that later reads scan each row once."""
+    return _replayed(spark, base_dir)[1].compact()
+
+
+def fact_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What incremental loading missed or left outdated, which is then repaired in the stored fact."""
+    layers, fact = _replayed(spark, base_dir)
+    found = stored(fact_differences(fact.read(), layers.fact), "fact-differences")
+    fact.replace_rows(found)
+    return found.select(
+        "transaction_id", event_date("transaction_timestamp").alias("transaction_date"), "difference", "changed_columns"
+    )
 
 
 def stale_merchant_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replayed fact rows whose stored merchant attributes differ from the current merchant data."""
     layers, fact = _replayed(spark, base_dir)
-    return merch.stale_merchant_attributes(fact, layers.silver_merchants)
+    return merch.stale_merchant_attributes(fact.read(), layers.silver_merchants)
 
 
 # Fraud analytics -------------------------------------------------------------
@@ -317,6 +341,13 @@ def shared_contact_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.shared_contact_customers(_layers(spark, base_dir).silver_customers)
 
 
+def linked_customer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers linked through chains of shared emails and phones, with each group's fraud."""
+    layers = _layers(spark, base_dir)
+    profile = activity.customer_spend_profile(layers.dim_customers, layers.account_history, layers.fact)
+    return activity.linked_customer_groups(layers.silver_customers, profile)
+
+
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of data set totals and the overall fraud rate."""
     layers = _layers(spark, base_dir)

@@ -20,7 +20,9 @@ from ledgerlake.functions.columns import (
     money_from_cents,
     safe_ratio,
 )
+from ledgerlake.operators.graph import connected_components
 from ledgerlake.operators.history import current_versions, valid_on
+from ledgerlake.sources.tables import stored
 
 
 def _account_partials(fact: DataFrame) -> DataFrame:
@@ -143,9 +145,11 @@ def merchant_fraud_top(fact: DataFrame, merchants: DataFrame, k: int = 20) -> Da
         "rank",
         F.row_number().over(Window.orderBy(F.col("fraud_cents").desc(), F.col("merchant_id").asc())),
     )
+    # At most k merchants remain before the merchant table is joined.
+    categories = merchants.select("merchant_id", "category").join(
+        F.broadcast(ranked.select("merchant_id")), "merchant_id", "left_semi")
     return (
-        F.broadcast(ranked)
-        .join(merchants.select("merchant_id", "category"), "merchant_id", "left")
+        ranked.join(categories, "merchant_id", "left")
         .select(
             F.col("rank").cast("int").alias("rank"),
             "merchant_id",
@@ -284,26 +288,21 @@ def orphan_accounts(history: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def shared_contact_customers(customers: DataFrame) -> DataFrame:
-    """Emails and phones held by two or more distinct customers.
+def _contacts(customers: DataFrame) -> DataFrame:
+    """Distinct (contact_kind, contact_value, customer_id), without NULL or empty values."""
+    kinds = F.array(*(F.struct(F.lit(k).alias("contact_kind"), F.col(k).alias("contact_value")) for k in ("email", "phone")))
+    return (
+        customers.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.inline(kinds))
+        .where(F.col("contact_value") != "")
+        .distinct()
+    )
 
-    Pairs are made distinct first (a shuffle keyed by kind, value and
-    customer), so a value repeated across loads or rows is counted once.
-    """
-    contacts = customers.select(
-        "customer_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")),
-                F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")),
-            )
-        ).alias("c"),
-    ).select(F.col("c.kind").alias("contact_kind"), F.col("c.value").alias("contact_value"), "customer_id")
-    pairs = contacts.where(
-        F.col("contact_value").isNotNull() & (F.col("contact_value") != "") & F.col("customer_id").isNotNull()
-    ).distinct()
+
+def shared_contact_customers(customers: DataFrame) -> DataFrame:
+    """Emails and phones held by two or more distinct customers."""
     return (
-        pairs.groupBy("contact_kind", "contact_value")
+        _contacts(customers).groupBy("contact_kind", "contact_value")
         .agg(
             F.count(F.lit(1)).alias("customers"),
             F.array_sort(F.collect_list("customer_id")).alias("customer_ids"),
@@ -312,6 +311,65 @@ def shared_contact_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def linked_customer_groups(customers: DataFrame, profile: DataFrame) -> DataFrame:
+    """Customers joined by chains of shared emails and phones, with their group's transactions and fraud.
+
+    Every customer of a shared contact is linked to the least id that has it, so a contact
+    with many customers gives as many links, not all their pairs.
+    """
+    contacts = stored(_contacts(customers), "contacts")
+    least = (
+        contacts.groupBy("contact_kind", "contact_value")
+        .agg(F.min("customer_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    )
+    links = (
+        contacts.join(least, ["contact_kind", "contact_value"])
+        .select("a", F.col("customer_id").alias("b")).where("a <> b")
+    )
+    members = connected_components(links).select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
+    totals = members.join(profile, "customer_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_customers"),
+        F.sum("transactions").alias("group_transactions"),
+        F.sum("fraudulent_transactions").alias("group_fraudulent_transactions"),
+    )
+    return members.join(totals, "group_id").select("customer_id", "group_id", *totals.columns[1:])
+
+
+DASHBOARD_DIMENSIONS = ("month", "merchant_category", "channel", "risk_segment")
+
+
+def fraud_dashboard(fact: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fraud measures for every subset of month, merchant category, channel and the owner's risk segment.
+
+    ``grouped_by`` names the subset; dimensions outside it are NULL. The fact is first
+    reduced to one row per account and combination, so the subtotals never see single transactions.
+    """
+    owners = current_versions(accounts).select("account_id", "customer_id")
+    segments = owners.join(customers.select("customer_id", "risk_segment"), "customer_id", "left")
+    fraud_cents = F.sum(F.when(is_true("is_fraud"), cents("amount")))
+    partials = (
+        fact.groupBy(F.trunc(event_date("transaction_timestamp"), "month").alias("month"),
+                     "merchant_category", "channel", "account_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(cents("amount")).alias("amount_cents"),
+             count_true("is_fraud").alias("frauds"), fraud_cents.alias("fraud_cents"))
+        .join(segments.drop("customer_id"), "account_id", "left")
+    )
+    inside = (F.when(F.grouping(d) == 0, F.lit(d)) for d in DASHBOARD_DIMENSIONS)
+    return partials.cube(*DASHBOARD_DIMENSIONS).agg(
+        F.concat_ws(",", *inside).alias("grouped_by"),
+        F.sum("n").alias("transactions"),
+        F.countDistinct("account_id").alias("active_accounts"),
+        money_from_cents(F.sum("amount_cents")).alias("transaction_volume"),
+        F.sum("frauds").alias("fraudulent_transactions"),
+        money_from_cents(F.coalesce(F.sum("fraud_cents"), F.lit(0))).alias("fraud_exposure"),
+        safe_ratio(F.sum("frauds"), F.sum("n")).alias("fraud_rate"),
+    ).select(
+        "grouped_by", *DASHBOARD_DIMENSIONS, "transactions", "active_accounts", "transaction_volume",
+        "fraudulent_transactions", "fraud_exposure", "fraud_rate",
+    )
+
+
 def dataset_summary(customers: DataFrame, history: DataFrame, merchants: DataFrame, fact: DataFrame) -> DataFrame:
     """One row of data set totals, built as a union of one-row aggregates, one
     per table, folded into a single row (no join between them)."""

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.columns import differs
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sources.tables import path_exists
 
@@ -59,6 +60,32 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: str = KEY) -> DataFra
     return kept.unionByName(rows.select(*target.columns))
 
 
+def fact_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rebuilt fact rows that ``stored`` lacks or holds with other values.
+
+    Each keeps its rebuilt values and gets ``difference`` (``missing`` or ``outdated``) and
+    ``changed_columns``. Keys and values match null-safely.
+    """
+    names = [c for c in rebuilt.columns if c != KEY]
+    old = stored.select(F.lit(True).alias("__held"), *(F.col(c).alias(f"__{c}") for c in rebuilt.columns))
+    missing = F.col("__held").isNull()
+    changed = F.array_compact(F.array(*(F.when(differs(c, f"__{c}"), F.lit(c)) for c in names)))
+    return (
+        rebuilt.join(old, F.col(KEY).eqNullSafe(F.col(f"__{KEY}")), "left")
+        .withColumn("difference", F.when(missing, "missing").otherwise("outdated"))
+        .withColumn("changed_columns", F.when(missing, F.array().cast("array<string>")).otherwise(changed))
+        .where(missing | (F.size("changed_columns") > 0))
+        .select(*rebuilt.columns, "difference", "changed_columns")
+    )
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """Row count and a sum of row hashes, equal for equal multisets of rows."""
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in df.columns))
+    row = F.xxhash64(*df.columns, nulls).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("load_seq", T.IntegerType()),
     T.StructField("folder", T.StringType()),
@@ -142,10 +169,29 @@ class FactTable:
         later = later.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") == 1).select(*self.columns)
         return upsert_by_key(base, later)
 
-    def _append(self, rows: DataFrame, full: bool, replaces_newest: bool = False) -> int:
+    def sql(self) -> str:
+        """The live fact as a SQL query over the stored files, for a view by name."""
+        loads = [entry for entry in self.loads() if entry[4] or entry[5]]
+        columns = ", ".join(self.columns)
+        runs = ", ".join(f"'{entry[1].rpartition('run=')[2]}'" for entry in loads)
+        # Folders of stopped loads are left out by name, before any file is read.
+        live = f"SELECT {columns}, load_seq FROM parquet.`{self.path}` WHERE run IN ({runs})"
+        if len(loads) == 1:
+            return f"SELECT {columns} FROM ({live})"
+        first = loads[0][0]
+        return f"""
+            WITH later AS (
+                SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY load_seq DESC) AS place
+                               FROM ({live}) WHERE load_seq > {first})
+                WHERE place = 1)
+            SELECT {columns} FROM ({live}) AS base LEFT ANTI JOIN later ON base.{KEY} <=> later.{KEY}
+            WHERE load_seq = {first}
+            UNION ALL SELECT {columns} FROM later"""
+
+    def _append(self, rows: DataFrame, full: bool, replaces_newest: bool = False, expected: tuple | None = None) -> int:
         live = self.loads()
         seq = live[-1][0] + 1 if live else 1
-        folder = f"load_seq={seq}/run={uuid.uuid4().hex}"
+        folder = f"load_seq={seq}/run=r{uuid.uuid4().hex}"
         # The load's row count and newest timestamp are observed while it is
         # written, so recording them costs no extra pass.
         seen = Observation(f"fact_load_{seq}")
@@ -154,6 +200,8 @@ class FactTable:
         )
         observed.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         stats = seen.get
+        if expected and fingerprint(self.spark.read.parquet(f"{self.path}/{folder}").select(*self.columns)) != expected:
+            raise RuntimeError(f"the rows written to {folder} are not the rows of the table")
         marks = [m for m in (None if full else self.watermark(), stats["watermark"]) if m is not None]
         entry = (seq, folder, datetime.now(timezone.utc), max(marks, default=None), full, stats["rows"])
         self._live = [entry] if full else [*live, entry]
@@ -183,6 +231,10 @@ class FactTable:
         rows = source.where(watermark_condition(self.watermark(), lookback))
         return self._append(rows, full=False, replaces_newest=bool(lookback))
 
+    def replace_rows(self, rows: DataFrame) -> int:
+        """Put ``rows``, one per key, in place of the rows with their keys, whatever their time."""
+        return self._append(rows, full=False, replaces_newest=True)
+
     def full_load(self, source: DataFrame) -> DataFrame:
         self.load_full(source)
         return self.read()
@@ -192,8 +244,12 @@ class FactTable:
         return self.read()
 
     def compact(self, min_loads: int = 2) -> DataFrame | None:
-        """Write the live rows as one new full load, if they lie in ``min_loads`` loads or more."""
+        """Write the live rows as one new full load, if they lie in ``min_loads`` loads or more.
+
+        The new load only goes live when its files hold exactly the rows of the table.
+        """
         live = self.read()
         if live is None or len(self.loads()) < min_loads:
             return live
-        return self.full_load(live)
+        self._append(live, full=True, expected=fingerprint(live))
+        return self.read()

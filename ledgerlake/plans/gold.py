@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerlake.operators import marts
+from ledgerlake.operators.activity import fraud_dashboard
 from ledgerlake.operators.incremental import FactTable
 from ledgerlake.operators.quality import row_counts
 from ledgerlake.sources.tables import TableStore
@@ -41,6 +42,15 @@ def gold_build(store: TableStore, silver: dict[str, DataFrame]) -> DataFrame:
     stored = fact_table(store)
     stored.load_incremental(marts.fact_transactions(enriched))
     fact = stored.compact(min_loads=MAX_LOADS)
+    if store.register:
+        store.register_query("gold", "fact_transactions", stored.sql())
     written["fact_transactions"] = fact
     written["fraud_summary"] = store.overwrite(marts.fraud_summary(fact), "gold", "fraud_summary")
     return row_counts(written)
+
+
+def refresh_fraud_dashboard(store: TableStore) -> DataFrame:
+    """Replace the dashboard's table, reading nothing but stored gold tables."""
+    report = fraud_dashboard(
+        fact_table(store).read(), store.read("gold", "dim_accounts"), store.read("gold", "dim_customers"))
+    return store.overwrite(report, "gold", "fraud_dashboard")

@@ -1,7 +1,7 @@
-"""Silver and gold DataFrames derived lazily from the four bronze tables.
+"""Silver and gold DataFrames, derived lazily from the four bronze tables or read from a lake.
 
-Nothing here stores rows: each property is a logical plan over the bronze
-tables that Spark optimizes as a whole when an action runs.
+Nothing here stores rows: each property is a logical plan that Spark optimizes
+as a whole when an action runs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
-from ledgerlake.sources.tables import read_bronze
+from ledgerlake.plans.gold import fact_table
+from ledgerlake.plans.silver import read_silver
+from ledgerlake.schemas import ENTITIES
+from ledgerlake.sources.tables import TableStore, path_exists, read_bronze
 
 
 class Layers:
@@ -26,8 +29,11 @@ class Layers:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str) -> "Layers":
-        tables = {e: read_bronze(spark, base_dir, e) for e in ("customers", "accounts", "merchants", "transactions")}
-        return cls(tables, spark)
+        """``base_dir`` holds the bronze tables as Parquet, or is a lake that the layer jobs wrote."""
+        store = TableStore(spark, base_dir)
+        if path_exists(spark, store.path("gold", "fraud_summary")):
+            return StoredLayers(store)
+        return cls({e: read_bronze(spark, base_dir, e) for e in ENTITIES}, spark)
 
     def where(self, condition: Column, entities=("customers", "accounts", "merchants", "transactions")) -> "Layers":
         """The same model over only the bronze rows meeting ``condition``."""
@@ -88,3 +94,20 @@ class Layers:
     @cached_property
     def fraud_summary(self) -> DataFrame:
         return marts.fraud_summary(self.fact)
+
+
+class StoredLayers(Layers):
+    """The same model, read from the silver and gold tables of a lake instead of rebuilt from bronze."""
+
+    def __init__(self, store: TableStore):
+        super().__init__({e: store.read("bronze", e) for e in ENTITIES}, store.spark)
+        silver = read_silver(store)
+        self.silver_transactions = silver["transactions"]
+        self.silver_customers = silver["customers"]
+        self.silver_merchants = silver["merchants"]
+        self.account_history = silver["accounts"]
+        self.fact = fact_table(store).read()
+        self.dim_customers = store.read("gold", "dim_customers")
+        self.dim_merchant = store.read("gold", "dim_merchant")
+        self.dim_accounts = store.read("gold", "dim_accounts")
+        self.fraud_summary = store.read("gold", "fraud_summary")

@@ -17,4 +17,13 @@ def reference_sql() -> dict[str, str]:
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
-    return out
+    return {name: _with_definitions(sql, out) for name, sql in out.items()}
+
+
+def _with_definitions(sql: str, others: dict[str, str]) -> str:
+    """Put the common tables of the query that a first line ``-- tables of NAME`` names before ``sql``."""
+    first, _, rest = sql.partition("\n")
+    if not first.startswith("-- tables of "):
+        return sql
+    tables = others[first.removeprefix("-- tables of ")].rpartition("\n)\nSELECT")[0]
+    return f"{tables}\n)\n{rest}" if rest.startswith("SELECT") else f"{tables}\n),\n{rest}"

@@ -69,6 +69,16 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerlake/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the cluster's shared folder, and read it from there.
+
+    Later steps start from the files, also when executors are lost.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _VERSION_LOG = T.StructType([
     T.StructField("version", T.IntegerType()),
     T.StructField("folder", T.StringType()),
@@ -110,6 +120,11 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         self.spark.catalog.createTable(f"{layer}.{name}", path=path or self.path(layer, name), source="parquet")
 
+    def register_query(self, layer: str, name: str, query: str) -> None:
+        """Make the catalog view ``<layer>.<name>`` show a query's rows. It lasts as long as the catalog."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
