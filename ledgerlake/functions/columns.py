@@ -50,11 +50,6 @@ def event_date(ts: ColumnOrName) -> Column:
     return F.to_date(as_col(ts))
 
 
-def strip_spaces(c: ColumnOrName) -> Column:
-    """Remove leading and trailing spaces; tabs and other white space stay."""
-    return F.trim(as_col(c))
-
-
 def normalize_code(c: ColumnOrName) -> Column:
     """Lower-case a code value and strip surrounding spaces."""
     return F.trim(F.lower(as_col(c)))
@@ -90,12 +85,6 @@ def money_from_cents(total_cents: Column) -> Column:
     return (total_cents / F.lit(100)).cast("double")
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """Exact sum of money amounts: summed as integer cents, so the result
-    does not depend on row order or partitioning. NULL if every input is NULL."""
-    return money_from_cents(F.sum(cents(amount)))
-
-
 def is_true(c: ColumnOrName) -> Column:
     """True only for TRUE; NULL counts as false."""
     return F.coalesce(as_col(c), F.lit(False))

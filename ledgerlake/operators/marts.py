@@ -121,17 +121,13 @@ def fraud_measures(
     amount: str = "amount",
     is_fraud: str = "is_fraud",
     count_name: str = "transaction_count",
-    exposure_zero_when_empty: bool = False,
 ) -> list[Column]:
     """Count, volume, fraud count, fraud exposure and fraud rate of a group.
 
     Money is summed in integer cents. Exposure adds 0 for rows that are not
-    fraud, so it is NULL only when every row is fraud without an amount,
-    unless ``exposure_zero_when_empty`` asks for 0 there too.
+    fraud, so it is NULL only when every row is fraud without an amount.
     """
     fraud_cents = F.sum(F.when(is_true(is_fraud), cents(amount)).otherwise(F.lit(0)))
-    if exposure_zero_when_empty:
-        fraud_cents = F.coalesce(F.sum(F.when(is_true(is_fraud), cents(amount))), F.lit(0))
     n = F.count(F.lit(1))
     frauds = count_true(is_fraud)
     return [

@@ -9,10 +9,6 @@ TRANSACTION_TYPES = ("purchase", "withdrawal", "transfer", "deposit")
 TRANSACTION_STATUSES = ("approved", "declined", "reversed")
 ACCOUNT_STATUSES = ("active", "closed", "frozen")
 CHANNELS = ("in_person", "web", "mobile", "atm")
-MERCHANT_CATEGORIES = (
-    "grocery", "retail", "restaurant", "travel", "utilities", "electronics",
-    "crypto_exchange", "money_transfer", "gambling",
-)
 
 UNEXPECTED_TYPE = "unexpected_type"
 UNEXPECTED_STATUS = "unexpected_status"
