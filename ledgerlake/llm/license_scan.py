@@ -4,13 +4,15 @@ Where many words of a notice stand close together, text and notice are
 aligned. Words that occur once in both are anchors. The longest run of anchors in the same order in both is kept,
 and the gaps between them are aligned in the same way, where more words are unique. A gap
 without anchors matches equal words from its two ends. The share of the notice's
-words that found a partner is its coverage.
+words that found a partner is its coverage. Words that tell licences apart, such as a version or
+"Lesser", must all have found theirs.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,39 @@ from ledgerlake.llm.words import slices, word_codes
 MIN_COVERAGE = 0.85
 MARKS = ".,;:!?\"'()[]*#/<>"
 
+# Words that turn one licence into another. A notice never matches across one that it does not have.
+CHANGING = {
+    "affero", "lesser", "library", "noncommercial", "sharealike", "noderivatives", "noderivs", "nc", "sa", "nd",
+    "by-nc", "by-sa", "by-nd", "by-nc-sa", "by-nc-nd", "attribution-noncommercial", "attribution-sharealike",
+    "attribution-noderivatives", "attribution-noncommercial-sharealike", "attribution-noncommercial-noderivatives",
+}
+# Words that a notice cannot do without, besides these and all with a digit.
+NAMES = {"apache", "attribution", "bsd", "gnu", "isc", "mit", "mozilla"}
+
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_CREATIVE = {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    full = f"GNU {name} Public License"
+    return [
+        f"licensed under the {full}, version {version}",
+        f"under the terms of the {full} as published by the Free Software Foundation, either version {version} of the License",
+        f"under the terms of the {full} version {version} as published by the Free Software Foundation",
+        f"under the terms of version {version} of the {full} as published by the Free Software Foundation",
+    ]
+
+
+def _creative(short: str, name: str, version: str) -> list[str]:
+    area = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+    return [f"Licensed under CC {short} {version}",
+            *(f"licensed under a Creative Commons {n} {version} {area} License" for n in {name: 0, name.replace("-", " "): 0})]
+
+
 # Public wording by which texts state their licence.
 NOTICES = {
     "Apache-2.0": [
@@ -33,30 +68,26 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License",
-    ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted",
     ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\"",
+    ],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ],
+    "MPL-1.1": ["subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    **{f"{short}-{version if '.' in version else version + '.0'}": _gnu(_GNU[short], version)
+       for short, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3"))},
+    "LGPL-2.0": [*_gnu("Library General", "2"), *_gnu("Lesser General", "2")],
+    **{f"CC-{short}-{version}": _creative(short, name, version)
+       for short, name in _CREATIVE.items() for version in ("2.0", "2.5", "3.0", "4.0")},
 }
 
 
@@ -106,15 +137,52 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), characters=MARKS)
 
 
-def _scan(notices: list[tuple[str, list[str]]], texts: pa.Array, min_coverage: float):
+class Notice(NamedTuple):
+    """A wording as numbers of its words, and the places of the words it cannot do without."""
+
+    license: str
+    words: list[int]
+    telling: list[int]
+
+
+def _index(notices: dict[str, list[str]]) -> tuple[list[str], list[Notice]]:
+    """All words of the notices and ``CHANGING``, and the notices in these."""
+    split = [(name, _plain(pa.array(text.split())).to_pylist()) for name, texts in sorted(notices.items()) for text in texts]
+    number = {w: i for i, w in enumerate(sorted(CHANGING.union(*(words for _, words in split))))}
+    needed = {w for w in number if w in CHANGING | NAMES or any(c.isdigit() for c in w)}
+    return list(number), [Notice(name, [number[w] for w in words], [i for i, w in enumerate(words) if w in needed])
+                          for name, words in split]
+
+
+def _best(found: list[tuple]) -> list[tuple]:
+    """Of the notices of one text, those that do not rest on words of a better one."""
+    kept, taken = [], set()
+    for match in sorted(found):
+        _, _, _, first, name, last, coverage, telling = match
+        if not taken.issuperset(telling):
+            kept.append((name, first, last, coverage))
+            taken.update(range(first, last + 1))
+    return kept
+
+
+def _scan(vocabulary: list[str], notices: list[Notice], texts: pa.Array, min_coverage: float):
     """(text index, licence, first word, last word, coverage) of every notice."""
     words = word_codes(texts)
-    plain = _plain(words.dictionary)
-    for name, notice in notices:
-        known = pc.is_in(plain, value_set=pa.array(notice)).to_numpy(zero_copy_only=False)[words.codes]
-        size = len(notice)
-        if len(known) < size * min_coverage:
+    number = pc.fill_null(pc.index_in(_plain(words.dictionary), value_set=pa.array(vocabulary)), len(vocabulary))
+    number = number.to_numpy(zero_copy_only=False)
+    present = set(number.tolist())
+    own = number[words.codes]
+    changing = {i for i, w in enumerate(vocabulary) if w in CHANGING}
+    found: dict[int, list[tuple]] = {}
+    for name, notice, telling in notices:
+        needed = {notice[i] for i in telling}
+        if not needed <= present:
             continue
+        size = len(notice)
+        among = np.zeros(len(vocabulary) + 1, bool)
+        among[notice] = True
+        known = among[own]
+        width = size + size // 4
         total = np.concatenate([[0], np.cumsum(known), np.full(size, known.sum())])
         dense = np.flatnonzero(known & (total[size:size + len(known)] - total[:len(known)] >= min_coverage * size))
         done = -1
@@ -122,29 +190,42 @@ def _scan(notices: list[tuple[str, list[str]]], texts: pa.Array, min_coverage: f
             if start <= done:
                 continue
             row = int(np.searchsorted(words.offsets, start, side="right")) - 1
-            stop = min(int(words.offsets[row + 1]), start + size + size // 4)
-            own = plain.take(pa.array(words.codes[start:stop])).to_pylist()
-            pairs = patience_alignment(own, notice)
-            if len(pairs) >= min_coverage * size:
-                done = start + pairs[-1][0]
-                first = int(words.offsets[row])
-                yield row, name, start + pairs[0][0] - first, done - first, len(pairs) / size
+            part = own[start:min(int(words.offsets[row + 1]), start + width)].tolist()
+            if not needed.issubset(part):
+                continue
+            pairs = patience_alignment(part, notice)
+            place = {y: x for x, y in pairs}
+            if len(pairs) < min_coverage * size or not place.keys() >= set(telling):
+                continue
+            first, last = pairs[0][0], pairs[-1][0]
+            matched = {x for x, _ in pairs}
+            if any(part[x] in changing and x not in matched for x in range(first, last)):
+                continue
+            if len(pairs) == size:
+                done = start + last
+            shift = start - int(words.offsets[row])
+            found.setdefault(row, []).append((
+                -len(pairs) / size, -len(pairs), last - first, shift + first, name, shift + last, len(pairs) / size,
+                tuple(shift + x for x in (map(place.get, telling) if telling else sorted(matched)))))
+    for row, matches in found.items():
+        for match in _best(matches):
+            yield row, *match
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES,
                     min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """(doc_id, license, first_word, last_word, coverage): every notice in every text of ``docs``.
 
-    Words are counted from 0. Where the notices of several licences overlap in a text, each that reaches
-    ``min_coverage`` is reported. Null and empty texts have none; repeated rows are searched each.
+    Words are counted from 0. Of notices that rest on the same words of a text, the one with the best coverage is
+    reported, and of equal ones the longest. A text that names two licences has both. Null and empty texts have
+    none; repeated rows are searched each.
     """
-    known = [(name, _plain(pa.array(text.split())).to_pylist())
-             for name, texts in sorted(notices.items()) for text in texts]
+    vocabulary, known = _index(notices)
     kinds = [("license", pa.string()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("coverage", pa.float64())]
 
     def run(batches):
         for batch in slices(batches):
-            found = sorted(_scan(known, batch.column("text"), min_coverage))
+            found = sorted(_scan(vocabulary, known, batch.column("text"), min_coverage))
             columns = list(zip(*found)) if found else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(columns[0], pa.int64())),

@@ -105,6 +105,25 @@ def test_license_notices(spark):
     assert sorted(found) == [(3, "Apache-2.0"), (4, "Apache-2.0"), (4, "Apache-2.0"), (5, "Apache-2.0"), (6, "CC-BY-NC-4.0")]
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    header = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        header.format("General", "2"): ["GPL-2.0"], header.format("General", "3"): ["GPL-3.0"],
+        header.format("Lesser General", "3"): ["LGPL-3.0"], header.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("Affero General", "3"): ["AGPL-3.0"], header.format("Sleepycat General", "7"): [],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "licensed under a Creative Commons Attribution NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "licensed under a Creative Commons Attribution 3.0 Unported License": ["CC-BY-3.0"],
+    }
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], ODD)
+    found = {i: [] for i in range(len(texts))}
+    for r in license_scan.license_notices(docs).collect():
+        found[r.doc_id].append(r.license)
+    assert [sorted(f) for f in found.values()] == list(texts.values())
+
+
 def test_patience_alignment():
     pairs = license_scan.patience_alignment("x a b the c the d".split(), "a the b the c d".split())
     assert pairs == [(1, 0), (2, 2), (3, 3), (4, 4), (6, 5)]
