@@ -22,12 +22,17 @@ from pyspark.sql import DataFrame
 from ledgerlake.llm.words import slices, word_codes
 
 MIN_COVERAGE = 0.85
+# Other words that may stand within a short notice; within a long one, a quarter of its length. Notices of two or
+# three words must stand as they are.
+SPARE_WORDS = 3
 MARKS = ".,;:!?\"'()[]*#/<>"
 
+# Words that say the same in a notice.
+SAME = {"licence": "license", "released": "licensed", "distributed": "licensed", "available": "licensed"}
 # Words that turn one licence into another. A notice never matches across one that it does not have.
 CHANGING = {
     "affero", "lesser", "library", "noncommercial", "sharealike", "noderivatives", "noderivs", "nc", "sa", "nd",
-    "by-nc", "by-sa", "by-nd", "by-nc-sa", "by-nc-nd", "attribution-noncommercial", "attribution-sharealike",
+    "by-nc", "by-sa", "by-nd", "by-nc-sa", "by-nc-nd", "zero-clause", "attribution-noncommercial", "attribution-sharealike",
     "attribution-noderivatives", "attribution-noncommercial-sharealike", "attribution-noncommercial-noderivatives",
 }
 # Words that a notice cannot do without, besides these and all with a digit.
@@ -41,10 +46,19 @@ _CREATIVE = {
 }
 
 
-def _gnu(name: str, version: str) -> list[str]:
+def _short(*names: str, codes: tuple[str, ...] = ()) -> list[str]:
+    """The usual short wordings with a licence's names, and with its codes."""
+    return [*(f"{start} {name}" for name in names for start in ("Licensed under the", "under the terms of the")),
+            *(f"{start} {code}" for code in codes for start in ("SPDX-License-Identifier:", "License:", "Licensed under"))]
+
+
+def _gnu(short: str, name: str, version: str) -> list[str]:
     full = f"GNU {name} Public License"
+    point = version if "." in version else f"{version}.0"
+    written = [x for v in dict.fromkeys((version, point)) for x in (f"version {v}", f"v{v}", v)]
     return [
-        f"licensed under the {full}, version {version}",
+        *_short(*(f"{n} {v}" for n in (full, short) for v in written), f"{short}v{version} license",
+                codes=(*(f"{short}-{point}{end}" for end in ("", "-only", "-or-later", "+")), f"{short}v{version}")),
         f"under the terms of the {full} as published by the Free Software Foundation, either version {version} of the License",
         f"under the terms of the {full} version {version} as published by the Free Software Foundation",
         f"under the terms of version {version} of the {full} as published by the Free Software Foundation",
@@ -53,39 +67,48 @@ def _gnu(name: str, version: str) -> list[str]:
 
 def _creative(short: str, name: str, version: str) -> list[str]:
     area = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
-    return [f"Licensed under CC {short} {version}",
-            *(f"licensed under a Creative Commons {n} {version} {area} License" for n in {name: 0, name.replace("-", " "): 0})]
+    full = [f"Creative Commons {n} {version}" for n in dict.fromkeys((name, name.replace("-", " ")))]
+    return [f"Licensed under CC {short} {version}", *(f"licensed under a {n} {area} License" for n in full),
+            *_short(*(f"{n} License" for n in full), codes=(f"CC-{short}-{version}",))]
 
 
 # Public wording by which texts state their licence.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
+        *_short("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License",
+                "Apache-2.0 License", codes=("Apache-2.0",)),
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
     ],
     "BSD": [
+        *_short("BSD License", codes=("BSD", "BSD-2-Clause", "BSD-3-Clause")),
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ],
     "ISC": [
+        *_short("ISC License", codes=("ISC",)),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted",
     ],
     "0BSD": [
+        *_short("Zero-Clause BSD License", codes=("0BSD",)),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\"",
     ],
     "MIT": [
-        "Released under the MIT License",
+        *_short("MIT License", codes=("MIT",)),
+        "or the MIT License, at your option",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ],
-    "MPL-1.1": ["subject to the Mozilla Public License Version 1.1"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    **{f"{short}-{version if '.' in version else version + '.0'}": _gnu(_GNU[short], version)
+    "MPL-1.1": _short("Mozilla Public License Version 1.1", "Mozilla Public License 1.1", codes=("MPL-1.1",)),
+    "MPL-2.0": [
+        *_short("Mozilla Public License Version 2.0", "Mozilla Public License 2.0", codes=("MPL-2.0",)),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ],
+    **{f"{short}-{version if '.' in version else version + '.0'}": _gnu(short, _GNU[short], version)
        for short, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3"))},
-    "LGPL-2.0": [*_gnu("Library General", "2"), *_gnu("Lesser General", "2")],
+    "LGPL-2.0": [*_gnu("LGPL", "Library General", "2"), *_gnu("LGPL", "Lesser General", "2")],
     **{f"CC-{short}-{version}": _creative(short, name, version)
        for short, name in _CREATIVE.items() for version in ("2.0", "2.5", "3.0", "4.0")},
 }
@@ -147,7 +170,8 @@ class Notice(NamedTuple):
 
 def _index(notices: dict[str, list[str]]) -> tuple[list[str], list[Notice]]:
     """All words of the notices and ``CHANGING``, and the notices in these."""
-    split = [(name, _plain(pa.array(text.split())).to_pylist()) for name, texts in sorted(notices.items()) for text in texts]
+    split = [(name, [SAME.get(w, w) for w in _plain(pa.array(text.split())).to_pylist()])
+             for name, texts in sorted(notices.items()) for text in texts]
     number = {w: i for i, w in enumerate(sorted(CHANGING.union(*(words for _, words in split))))}
     needed = {w for w in number if w in CHANGING | NAMES or any(c.isdigit() for c in w)}
     return list(number), [Notice(name, [number[w] for w in words], [i for i, w in enumerate(words) if w in needed])
@@ -165,26 +189,44 @@ def _best(found: list[tuple]) -> list[tuple]:
     return kept
 
 
+def _starts(own: np.ndarray, among: np.ndarray, near: np.ndarray | None, width: int, least: float) -> np.ndarray:
+    """Places of notice words from where ``width`` words have ``least`` of them, and one of ``near``."""
+    if near is None or len(near) * width > len(own):
+        known = among[own]
+        total = np.concatenate([[0], np.cumsum(known), np.full(width, known.sum())])
+        return np.flatnonzero(known & (total[width:width + len(known)] - total[:len(known)] >= least))
+    starts = np.unique(near[:, None] - np.arange(width))
+    starts = starts[starts >= 0]
+    starts = starts[among[own[starts]]]
+    window = starts[:, None] + np.arange(width)
+    known = among[own[np.minimum(window, len(own) - 1)]] & (window < len(own))
+    return starts[known.sum(axis=1) >= least]
+
+
 def _scan(vocabulary: list[str], notices: list[Notice], texts: pa.Array, min_coverage: float):
     """(text index, licence, first word, last word, coverage) of every notice."""
     words = word_codes(texts)
-    number = pc.fill_null(pc.index_in(_plain(words.dictionary), value_set=pa.array(vocabulary)), len(vocabulary))
-    number = number.to_numpy(zero_copy_only=False)
-    present = set(number.tolist())
-    own = number[words.codes]
+    names = [*vocabulary, *SAME]
+    known_as = np.array([*range(len(vocabulary)), *(vocabulary.index(w) if w in vocabulary else len(vocabulary)
+                                                    for w in SAME.values()), len(vocabulary)])
+    number = pc.fill_null(pc.index_in(_plain(words.dictionary), value_set=pa.array(names)), len(names))
+    own = known_as[number.to_numpy(zero_copy_only=False)][words.codes]
+    count = np.bincount(own, minlength=len(vocabulary) + 1)
     changing = {i for i, w in enumerate(vocabulary) if w in CHANGING}
+    decisive = np.zeros(len(vocabulary) + 1, bool)
+    decisive[[notice[i] for _, notice, telling in notices for i in telling]] = True
+    spots = np.flatnonzero(decisive[own])
     found: dict[int, list[tuple]] = {}
     for name, notice, telling in notices:
         needed = {notice[i] for i in telling}
-        if not needed <= present:
+        if not all(count[w] for w in needed):
             continue
         size = len(notice)
+        width = size + (max(SPARE_WORDS, size // 4) if size > 3 else 0)
         among = np.zeros(len(vocabulary) + 1, bool)
         among[notice] = True
-        known = among[own]
-        width = size + size // 4
-        total = np.concatenate([[0], np.cumsum(known), np.full(size, known.sum())])
-        dense = np.flatnonzero(known & (total[size:size + len(known)] - total[:len(known)] >= min_coverage * size))
+        near = spots[own[spots] == min(needed, key=lambda w: count[w])] if needed else None
+        dense = _starts(own, among, near, width, min_coverage * size)
         done = -1
         for start in dense.tolist():
             if start <= done:

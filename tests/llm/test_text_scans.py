@@ -124,6 +124,23 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert [sorted(f) for f in found.values()] == list(texts.values())
 
 
+def test_usual_license_wordings_are_found(spark):
+    texts = {
+        "Licensed under a CC BY 4.0 license": ["CC-BY-4.0"], "Licensed under the MIT License.": ["MIT"],
+        "licensed under the GNU General Public License, version 2 or version 3": ["GPL-2.0", "GPL-3.0"],
+        "Distributed under the terms of the MIT licence": ["MIT"], "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option": ["Apache-2.0", "MIT"],
+        "This code is released under the GNU GPL v3": ["GPL-3.0"], "released under the 3-clause BSD license": ["BSD"],
+        "licensed under the Creative Commons Attribution-ShareAlike 3.0 License": ["CC-BY-SA-3.0"],
+        "She studied at MIT and has a driving license": [],
+    }
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], ODD)
+    found = {i: [] for i in range(len(texts))}
+    for r in license_scan.license_notices(docs).collect():
+        found[r.doc_id].append(r.license)
+    assert [sorted(f) for f in found.values()] == list(texts.values())
+
+
 def test_patience_alignment():
     pairs = license_scan.patience_alignment("x a b the c the d".split(), "a the b the c d".split())
     assert pairs == [(1, 0), (2, 2), (3, 3), (4, 4), (6, 5)]
