@@ -5,8 +5,11 @@ inverted files of its nearest pivots. A query looks into the files of its own
 nearest pivots, ranks the vectors there by the footrule distance between the two
 orders, and computes exact distances for the best of them.
 
+Equal vectors are searched as one, which carries the smallest of their ids. However many copies
+there are, they thus take no other vector's place in the ranking.
+
 A file that holds many vectors is split, and queries go to all of its parts. No task
-thus holds more than a bounded number of vectors, also if they are all equal.
+thus holds more than a bounded number of vectors.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import stored
+
 PIVOTS = 64
 POSTED = 4
 PROBED = 32
@@ -46,6 +51,13 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
                    & F.exists("vector", lambda x: x != 0)))
 
 
+def distinct_vectors(vectors: DataFrame, n_ids: int) -> DataFrame:
+    """(vector, ids): every vector once, with the ``n_ids`` smallest ids that have it, in order."""
+    order = Window.partitionBy("vector").orderBy("vec_id")
+    return (vectors.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_ids)
+            .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query.
 
@@ -60,10 +72,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     pivots = np.unique(_matrix(chosen["vector"]), axis=0)
     pivots = pivots[np.random.default_rng(3).permutation(len(pivots))[:PIVOTS]]
-    total = vectors.count()
+    # One id more than asked for, as a query leaves out its own.
+    distinct = stored(distinct_vectors(vectors, k + 1), "vectors")
+    total = distinct.count()
     parts = max(1, -(-total * POSTED // (len(pivots) * PART_ROWS)))
 
-    def post(depth: int, salted: bool):
+    def post(depth: int):
         def run(batches):
             for batch in batches:
                 if not batch.num_rows:
@@ -72,31 +86,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 yield batch.append_column("pivots", pa.array(order.tolist(), pa.list_(pa.int32())))
         return run
 
-    kind = "vec_id long, vector array<double>, pivots array<int>"
-    posted = (vectors.mapInArrow(post(POSTED, True), kind)
-              .select("vec_id", "vector", F.explode("pivots").alias("pivot"),
-                      F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")))
-    asked = (queries.mapInArrow(post(PROBED, False), kind)
+    posted = (distinct.mapInArrow(post(POSTED), "vector array<double>, ids array<long>, pivots array<int>")
+              .select("ids", "vector", F.explode("pivots").alias("pivot"),
+                      F.pmod(F.xxhash64("vector"), F.lit(parts)).alias("part")))
+    asked = (queries.mapInArrow(post(PROBED), "vec_id long, vector array<double>, pivots array<int>")
              .select("vec_id", "vector", F.explode("pivots").alias("pivot"))
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
 
     def search(file: pa.Table, wanted: pa.Table) -> pa.Table:
         out = []
         if file.num_rows and wanted.num_rows:
-            ids, own = file["vec_id"].to_numpy(), _matrix(file["vector"])
+            lists, own = file["ids"].combine_chunks(), _matrix(file["vector"])
+            ids, starts = lists.values.to_numpy(), lists.offsets.to_numpy()
+            starts, ends = starts[:-1], starts[1:]
             places = _places(own, pivots)
-            keep = max(KEPT_LEAST, int(len(ids) * KEPT_SHARE))
+            keep = max(KEPT_LEAST, int(len(own) * KEPT_SHARE))
             asked_vectors = _matrix(wanted["vector"])
             for query, vector, place in zip(wanted["vec_id"].to_pylist(), asked_vectors,
                                             _places(asked_vectors, pivots)):
-                near = np.arange(len(ids))
-                if keep < len(ids):
+                near = np.arange(len(own))
+                if keep < len(own):
                     footrule = np.abs(places - place).sum(axis=1)
-                    near = np.argpartition(footrule, keep)[:keep]
-                near = near[ids[near] != query]
+                    near = np.flatnonzero(footrule <= np.partition(footrule, keep - 1)[keep - 1])
+                lowest = starts[near] + (ids[starts[near]] == query)
+                near, lowest = near[lowest < ends[near]], lowest[lowest < ends[near]]
                 score = np.sqrt(((own[near] - vector) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], score))[:k]
-                out += [(query, int(ids[near[i]]), float(score[i])) for i in best]
+                best = np.lexsort((ids[lowest], score))[:k]
+                found = sorted((float(score[i]), v) for i in best
+                               for v in ids[starts[near[i]]:ends[near[i]]].tolist() if v != query)
+                out += [(query, v, far) for far, v in found[:k]]
         columns = zip(*out) if out else [[]] * 3
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                                     ["query_id", "vec_id", "score"])

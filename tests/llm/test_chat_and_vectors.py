@@ -64,3 +64,17 @@ def test_neighbours(spark):
     few = table.where("vec_id < 3 or vec_id > 3000")
     assert vector_search.nearest_neighbours(few, few.where("vec_id = 0")).count() == 2
     assert vector_search.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_copies_are_found_by_smallest_id(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 16)).round(3)
+    copies = np.sort(rng.permutation(3000)[:1200])
+    vectors[copies] = vectors[copies[0]]
+    rows = [(int(i), vectors[i].tolist()) for i in rng.permutation(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = copies[[0, 5, 700]].tolist()
+    found = {i: [] for i in asked}
+    for r in vector_search.nearest_neighbours(table, table.where(F.col("vec_id").isin(asked))).orderBy("rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    assert found == {i: [(v, 0.0) for v in copies.tolist() if v != i][:10] for i in asked}
