@@ -67,13 +67,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     """
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)
     schema = "query_id long, vec_id long, score double"
-    chosen = vectors.orderBy(F.xxhash64("vector"), "vec_id").limit(4 * PIVOTS).toArrow()
+    # One id more than asked for, as a query leaves out its own.
+    distinct = stored(distinct_vectors(vectors, k + 1), "vectors")
+    chosen = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(4 * PIVOTS).toArrow()
     if not chosen.num_rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     pivots = np.unique(_matrix(chosen["vector"]), axis=0)
     pivots = pivots[np.random.default_rng(3).permutation(len(pivots))[:PIVOTS]]
-    # One id more than asked for, as a query leaves out its own.
-    distinct = stored(distinct_vectors(vectors, k + 1), "vectors")
     total = distinct.count()
     parts = max(1, -(-total * POSTED // (len(pivots) * PART_ROWS)))
 

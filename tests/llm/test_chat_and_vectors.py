@@ -78,3 +78,18 @@ def test_copies_are_found_by_smallest_id(spark):
     for r in vector_search.nearest_neighbours(table, table.where(F.col("vec_id").isin(asked))).orderBy("rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
     assert found == {i: [(v, 0.0) for v in copies.tolist() if v != i][:10] for i in asked}
+
+
+def test_copies_leave_enough_pivots(spark):
+    vectors = np.random.default_rng(5).normal(size=(2000, 16)).round(3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    first = table.orderBy(F.xxhash64("embedding")).first()
+    copies = spark.range(2000, 2300).select(F.col("id").alias("vec_id"), F.lit(first.embedding).alias("embedding"))
+    asked = [i for i in range(0, 2000, 50) if i != first.vec_id]
+    rows = vector_search.nearest_neighbours(table.union(copies), table.where(F.col("vec_id").isin(asked))).collect()
+    vectors, hits = np.vstack([vectors, np.tile(first.embedding, (300, 1))]), 0
+    for i in asked:
+        far = np.sqrt(((vectors - vectors[i]) ** 2).sum(axis=1))
+        far[i] = np.inf
+        hits += len({r.vec_id for r in rows if r.query_id == i} & set(np.lexsort((np.arange(2300), far))[:10].tolist()))
+    assert hits >= 0.9 * 10 * len(asked)
