@@ -14,6 +14,9 @@ Comparing every run with every item is out of the question, so:
    run are its candidates. Enough tables are used to reach the target recall.
 4. An exact edit distance, with free ends in the document, decides.
 
+Walks through long sequences with many edits drift apart. Long items are therefore looked for
+in pieces, of which at least one has no more edits than a passage of its length may have.
+
 The benchmark goes to the tasks in blocks of a fixed size, one pass each.
 """
 
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.words import slices, word_codes
 
 MIN_WORDS = 5
+PIECE_WORDS = 58
 BLOCK_ITEMS = 5_000
 SAMPLED_STEPS = 2
 STEP_AGREEMENT = 0.35
@@ -49,6 +53,19 @@ def allowed_edits(words: int) -> int:
     return max(0, (words - 3) // 5)
 
 
+def piece_sizes(words: int) -> list[int]:
+    """Sizes of about ``PIECE_WORDS`` at most that an item is cut into.
+
+    All but the last are 3 more than a multiple of 5. If every piece had more than its ``allowed_edits``,
+    the item would thus have more than its own.
+    """
+    sizes = []
+    for left in range(math.ceil(words / PIECE_WORDS), 1, -1):
+        sizes.append(5 * round((words / left - 3) / 5) + 3)
+        words -= sizes[-1]
+    return [*sizes, words]
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, without case and marks, and each text's offsets."""
     words = word_codes(texts)
@@ -88,11 +105,12 @@ def walk_signatures(sequences: np.ndarray) -> np.ndarray:
 
 
 class Benchmark(NamedTuple):
-    """Items as word hashes; their triples, sorted, with the place in and length of the item; and
-    per item length the table buckets."""
+    """Items as word hashes; their pieces as item and place; the pieces' triples, sorted, with the place in
+    and length of the piece; and per piece length the table buckets."""
 
     ids: list[int]
     words: list[np.ndarray]
+    pieces: list[tuple[int, int]]
     triples: np.ndarray
     places: np.ndarray
     lengths: np.ndarray
@@ -103,20 +121,26 @@ def index_benchmark(ids: list[int], texts: list[str]) -> Benchmark:
     """Index items. Those of fewer than ``MIN_WORDS`` words prove nothing and are left out."""
     hashes, offsets = _word_hashes(pa.array(texts, pa.string()))
     found = [(i, hashes[a:b]) for i, a, b in zip(ids, offsets[:-1], offsets[1:]) if b - a >= MIN_WORDS]
+    pieces, parts = [], []
+    for item, (_, words) in enumerate(found):
+        ends = np.cumsum(piece_sizes(len(words))).tolist()
+        for start, end in zip([0, *ends], ends):
+            pieces.append((item, start))
+            parts.append(words[start:end])
     buckets: dict[int, dict[tuple[int, int], list[int]]] = {}
     by_length: dict[int, list[int]] = {}
-    for k, (_, words) in enumerate(found):
+    for k, words in enumerate(parts):
         by_length.setdefault(len(words), []).append(k)
-    for length, items in by_length.items():
+    for length, same in by_length.items():
         own = buckets.setdefault(length, {})
-        for k, values in zip(items, walk_signatures(np.stack([found[k][1] for k in items])).tolist()):
+        for k, values in zip(same, walk_signatures(np.stack([parts[k] for k in same])).tolist()):
             for key in enumerate(values):
                 own.setdefault(key, []).append(k)
-    triples = np.concatenate([np.zeros(0, np.uint64), *(_triples(w) for _, w in found)])
-    places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(w) - 2) for _, w in found)])
-    lengths = np.concatenate([np.zeros(0, np.int64), *(np.full(len(w) - 2, len(w)) for _, w in found)])
+    triples = np.concatenate([np.zeros(0, np.uint64), *(_triples(w) for w in parts)])
+    places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(w) - 2) for w in parts)])
+    lengths = np.concatenate([np.zeros(0, np.int64), *(np.full(len(w) - 2, len(w)) for w in parts)])
     order = np.lexsort((places, lengths, triples))
-    return Benchmark([i for i, _ in found], [w for _, w in found], triples[order], places[order],
+    return Benchmark([i for i, _ in found], [w for _, w in found], pieces, triples[order], places[order],
                      lengths[order], buckets)
 
 
@@ -170,17 +194,23 @@ def _find(benchmark: Benchmark, texts: pa.Array):
         own = np.maximum(starts[lengths == length], 0)
         signatures = walk_signatures(padded[own[:, None] + np.arange(length)])
         for start, values in zip(own.tolist(), signatures.tolist()):
-            items = {i for key in enumerate(values) for i in buckets.get(key, ())}
             # The run may reach over the border of two texts; the larger part counts.
             row = int(np.searchsorted(offsets, start + length // 2, side="right")) - 1
             row = min(row, len(texts) - 1)
-            low = max(int(offsets[row]), start - length // 2)
-            high = min(int(offsets[row + 1]), start + length + length // 2)
-            for item in items:
-                if (row, item, start) not in checked:
-                    checked.add((row, item, start))
-                    edits, end = best_match(benchmark.words[item], words[low:high], start - low)
-                    if edits <= allowed_edits(length):
+            for item, place in {benchmark.pieces[k] for key in enumerate(values) for k in buckets.get(key, ())}:
+                size, begin = len(benchmark.words[item]), start - place
+                # The searched range is wide enough for all beginnings within a tenth of the item.
+                key = row, item, begin // (size // 10 + 1)
+                if key not in checked:
+                    checked.add(key)
+                    low = max(int(offsets[row]), begin - size // 2)
+                    high = min(int(offsets[row + 1]), begin + size + size // 2)
+                    # Each edit breaks three triples at most.
+                    kept = np.isin(_triples(benchmark.words[item]), _triples(words[low:high])).sum()
+                    if kept < size - 2 - 3 * allowed_edits(size):
+                        continue
+                    edits, end = best_match(benchmark.words[item], words[low:high], begin - low)
+                    if edits <= allowed_edits(size):
                         yield row, item, int(low + end - offsets[row]), edits
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,20 @@ def test_benchmark_passages_with_edits(spark):
     assert decontamination.benchmark_passages(spark.createDataFrame(docs, ODD), bench.limit(0)).count() == 0
 
 
+def test_long_passages_with_inserted_words_are_found():
+    rnd = random.Random(9)
+    items = [[f"w{rnd.randrange(10**6)}" for _ in range(500)] for _ in range(40)]
+    texts = []
+    for item in items:
+        text = list(item)
+        for _ in range(decontamination.allowed_edits(500)):
+            text.insert(rnd.randrange(1, len(text)), f"new{rnd.randrange(10**6)}")
+        texts.append(" ".join(text))
+    benchmark = decontamination.index_benchmark(list(range(40)), [" ".join(item) for item in items])
+    found = {(row, item) for row, item, _, _ in decontamination._find(benchmark, pa.array(texts))}
+    assert found <= {(i, i) for i in range(40)} and len(found) >= 0.95 * 40
+
+
 def test_best_match_equals_the_literal_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
