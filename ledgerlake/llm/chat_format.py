@@ -51,6 +51,14 @@ def _instruction(*fields: str) -> Column:
     return F.struct(F.lit("user").alias("role"), text.alias("text"))
 
 
+def _prompted() -> Column:
+    """The messages, after the prompt unless it is one of them."""
+    messages = _renamed("messages", "role", "content")
+    prompt = F.col("prompt").cast("string")
+    return F.when(F.exists(messages, lambda t: t["text"] == prompt), messages).otherwise(
+        F.concat(F.array(_turn("user", "prompt")), messages))
+
+
 # Filled paths of a record, and its turns.
 LAYOUTS = {
     ("turns[].role", "turns[].text"): lambda: _renamed("turns", "role", "text"),
@@ -63,6 +71,11 @@ LAYOUTS = {
     ("instruction", "output"): lambda: F.array(_instruction("instruction"), _turn("assistant", "output")),
     ("input", "instruction", "output"): lambda: F.array(
         _instruction("instruction", "input"), _turn("assistant", "output")),
+    ("instruction", "output", "system"): lambda: F.array(
+        _turn("system", "system"), _instruction("instruction"), _turn("assistant", "output")),
+    ("input", "instruction", "output", "system"): lambda: F.array(
+        _turn("system", "system"), _instruction("instruction", "input"), _turn("assistant", "output")),
+    ("messages[].content", "messages[].role", "prompt"): _prompted,
 }
 _KNOWN = {path for layout in LAYOUTS for path in layout}
 
@@ -85,14 +98,23 @@ def fingerprint(paths: tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(paths).encode()).hexdigest()
 
 
+def _filled(paths: dict[str, str]) -> Column:
+    return F.concat_ws("\n", *(F.when(F.col(c).isNotNull(), F.lit(p)) for p, c in paths.items()))
+
+
+def unmapped_records(records: DataFrame) -> DataFrame:
+    """The records with filled fields that fit no layout, so that ``canonical_turns`` finds no turns in them."""
+    return records.where(~_filled(field_paths(records.schema)).isin("", *("\n".join(layout) for layout in LAYOUTS)))
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` with its column ``turns`` made or replaced: an array of ``role`` and ``text``.
 
     Columns that no layout names play no part. Records whose fields fit no layout, or are all
-    null, get an empty array. Null texts and roles become empty.
+    null, get an empty array; ``unmapped_records`` lists the former. Null texts and roles become empty.
     """
     paths = field_paths(records.schema)
-    filled = F.concat_ws("\n", *(F.when(F.col(c).isNotNull(), F.lit(p)) for p, c in paths.items()))
+    filled = _filled(paths)
     turns = F.array().cast(TURNS)
     for layout, mapping in LAYOUTS.items():
         if set(layout) <= set(paths):

@@ -42,6 +42,25 @@ def test_layouts_are_told_apart_row_by_row(spark):
     }
 
 
+def test_combined_layouts_keep_their_text(spark):
+    kinds = ("id int, prompt string, response string, system string, instruction string, output string, "
+             "messages array<struct<role:string, content:string>>")
+    # Made-up records.
+    rows = [
+        {"id": 1, "prompt": "hi", "messages": [("user", "hi"), ("assistant", "yo")]},
+        {"id": 2, "prompt": "first", "messages": [("assistant", "yo")]},
+        {"id": 3, "instruction": "do", "output": "done", "system": "be kind"},
+        {"id": 4, "response": "alone"}, {"id": 5},
+    ]
+    records = spark.createDataFrame(rows, kinds)
+    found = {r.id: [tuple(t) for t in r.turns] for r in chat_format.canonical_turns(records).collect()}
+    assert found == {
+        1: [("user", "hi"), ("assistant", "yo")], 2: [("user", "first"), ("assistant", "yo")],
+        3: [("system", "be kind"), ("user", "do"), ("assistant", "done")], 4: [], 5: [],
+    }
+    assert [r.id for r in chat_format.unmapped_records(records).collect()] == [4]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).round(3)
