@@ -5,8 +5,8 @@ themselves. A short assigned value is only a weak candidate: it may be a
 password or any word. It is reported when what it would give access with is near:
 an account name, an access key or the address of a service. To find these, candidates
 and parts are joined on intervals: both are dealt to sections of their text as
-long as the allowed distance, so every candidate meets only the parts of its
-own and the adjoining sections.
+long as the allowed distance, so every candidate meets only the parts of the
+sections within that distance of its start or end.
 
 Everything is done by Spark's built-in functions. Positions count code points.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.tables import stored
 
 REACH = 200
-WEAK_CHARS = 6
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kinds in their order of report, then parts that only support weak candidates.
@@ -53,7 +52,7 @@ def _matches(text: Column, kind: str) -> Column:
         name = F.lit(kind)
         if kind == "assign":
             size = F.length(F.regexp_extract(piece["found"], PATTERNS[kind], 2))
-            name = F.when(size >= MIN_ASSIGNED, "assign").when(size >= WEAK_CHARS, "weak")
+            name = F.when(size >= MIN_ASSIGNED, "assign").otherwise("weak")
         place = F.array_position(F.lit(list(REPORTED)), name)
         rank = F.when(place > 0, place).otherwise(SUPPORT_RANK).cast("int")
         span = F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), name.alias("kind"))
@@ -85,7 +84,8 @@ def secret_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), reach: in
              .select("_row", F.explode("found").alias("part")))
     section = F.floor(F.col("part.start") / reach)
     weak = parts.where("part.kind = 'weak'").select(
-        "_row", F.col("part").alias("weak"), F.explode(F.array(section - 1, section, section + 1)).alias("section"))
+        "_row", F.col("part").alias("weak"), F.explode(F.sequence(
+            section - 1, F.floor(F.col("part.end") / reach) + 1)).alias("section"))
     support = parts.where("part.kind in ('access', 'account', 'endpoint')").select(
         "_row", "part", section.alias("section"))
     linked = weak.alias("w").join(support.alias("s"), (

@@ -97,6 +97,14 @@ def test_secret_spans(spark):
     assert secret_scan.secret_spans(docs.limit(0)).count() == 0
 
 
+def test_short_and_distant_weak_secrets(spark):
+    # All credentials here are made up.
+    texts = ["user=admin password=admin", "x " * 97 + " password=short77 " + "y" * 192 + " https://example.org", "password=admin"]
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], ODD)
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in secret_scan.secret_spans(docs).collect()}
+    assert found == {0: ["password=admin"], 1: ["password=short77"], 2: []}
+
+
 def test_license_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     texts = [None, "", "licensed to drive under the bridge", notice, f"Some code.\n# {notice}\nMore. {notice}",
