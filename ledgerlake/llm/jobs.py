@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     chat_format, decontamination, license_scan, ngram_join, pieces, quality, secret_scan,
-    sentencepiece_codec, token_counts, toxicity, vector_search,
+    sentencepiece_codec, token_counts, topk_search, toxicity, vector_search,
 )
 from ledgerlake.llm.samples import held_out, training_sample
 
@@ -106,6 +106,12 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def embedding_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten highest inner products of every hundredth vector, exactly."""
+    vectors = table(spark, folder, "embeddings")
+    return topk_search.top_scores(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Find the licence notices in every document."""
     return license_scan.license_notices(table(spark, folder, "documents"))
