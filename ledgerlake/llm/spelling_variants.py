@@ -150,11 +150,18 @@ def long_neighbours(words: DataFrame) -> DataFrame:
     keys = stored(named.mapInArrow(_long_keys, "id long, place long, hash long, length long"), "long_keys")
     one_less = keys.where("place >= 0")
     whole = keys.where("place = -1").select(F.col("id").alias("near_id"), "hash", (F.col("length") + 1).alias("length"))
-    shorter = one_less.join(whole, ["hash", "length"]).select("id", "near_id")
+    shorter = one_less.join(whole, ["hash", "length"])
     replaced = one_less.join(one_less.withColumnRenamed("id", "near_id"), ["place", "hash", "length"]).where("id < near_id")
-    pairs = shorter.union(replaced.select("id", "near_id")).distinct()
+    columns = ["id", "near_id", "place"]
+    pairs = shorter.select(columns).union(replaced.select(columns)).groupBy("id", "near_id").agg(F.min("place").alias("place"))
+
+    def without(word: str) -> Column:
+        place = F.col("place").cast("int")
+        return F.concat(F.left(word, place), F.substring(word, place + 2, F.length(word)))
+
+    near = F.when(F.length("word") == F.length("near"), without("near")).otherwise(F.col("near"))
     return (pairs.join(named, "id").join(named.select(F.col("id").alias("near_id"), F.col("word").alias("near")), "near_id")
-            .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
+            .where(without("word") == near).select("word", "near"))
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
