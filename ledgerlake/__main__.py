@@ -4,13 +4,14 @@
     python -m ledgerlake bronze  --lake ... --landing ...
     python -m ledgerlake silver  --lake ...
     python -m ledgerlake gold    --lake ...
+    python -m ledgerlake tables  --lake ...
     python -m ledgerlake report fraud_by_risk_segment --lake s3://bucket/lake --out /data/reports/segments
     python -m ledgerlake report fraud_by_risk_segment --bronze /data/bronze --out /data/reports/segments
 
 The landing folder holds one sub-folder per entity (``customers``,
 ``accounts``, ``merchants``, ``transactions``) of headed CSV files. A file's
 modification time counts as its load time, so snapshots landed together apply
-in their order. Each layer command reads only what the layer before it wrote under ``--lake``, so
+in their order. ``tables`` lists what the lake publishes, with row counts. Each layer command reads only what the layer before it wrote under ``--lake``, so
 the commands can run as separate scheduled steps.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlake import jobs
 from ledgerlake.plans import bronze, gold, silver
+from ledgerlake.plans.catalog import Catalog
 from ledgerlake.schemas import ENTITIES
 from ledgerlake.sources.csv import file_times
 from ledgerlake.sources.tables import TableStore
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--lake", required=True)
         p.add_argument("--landing", required=True)
-    for name in ("silver", "gold"):
+    for name in ("silver", "gold", "tables"):
         sub.add_parser(name).add_argument("--lake", required=True)
     report = sub.add_parser("report")
     report.add_argument("name", choices=REPORTS)
@@ -59,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         getattr(jobs, args.name)(spark, args.lake or args.bronze).write.mode("overwrite").parquet(args.out)
         return 0
+    if args.command == "tables":
+        Catalog(spark, args.lake).row_counts().show(1000, truncate=False)
+        return 0
     store = TableStore(spark, args.lake, register=True)
     if args.command in ("refresh", "bronze"):
         landing = _landing(args.landing)

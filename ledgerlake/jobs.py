@@ -16,8 +16,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import event_date, utc_date
-from ledgerlake.operators import activity, deliveries, history as hist, marts, merchants as merch, quality, risk
+from ledgerlake.functions.columns import event_date, micros, utc_date
+from ledgerlake.operators import (
+    activity, deliveries, fraud_model, history as hist, marts, merchants as merch, quality, risk,
+)
 from ledgerlake.operators.dedupe import dedupe_latest as newest_per_key
 from ledgerlake.operators.incremental import FactTable, fact_differences, high_watermark_filter as keep_newer
 from ledgerlake.plans import gold, silver
@@ -31,6 +33,8 @@ from ledgerlake.sources.tables import TableStore, new_run_folder, stored
 INCREMENT_CUTOFF = datetime(2024, 3, 1, tzinfo=timezone.utc)
 LOOKBACK = dt.timedelta(days=3)
 STATE_DAY = dt.date(2024, 3, 15)
+# The fraud model learns from transactions before this wall-clock time.
+MODEL_START = datetime(2024, 4, 1)
 
 
 def _layers(spark: SparkSession, base_dir: str) -> Layers:
@@ -98,6 +102,16 @@ def scd2_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.snapshot_diff(_layers(spark, base_dir).prepared_snapshots)
 
 
+def account_history_backfill(spark: SparkSession, base_dir: str, late: int = 1) -> DataFrame:
+    """Which account versions change when a snapshot is worked in after all others; by default the second-earliest."""
+    store = _store(spark, "history-backfill")
+    accounts = _layers(spark, base_dir).bronze["accounts"]
+    loads = sorted(r[0] for r in accounts.select(micros(INGESTED_AT)).distinct().collect())
+    in_time = accounts.where(~micros(INGESTED_AT).isin(loads[late:late + 1])) if len(loads) > late else accounts
+    before = silver.extend_account_history(store, in_time)
+    return hist.history_changes(before, silver.extend_account_history(store, accounts))
+
+
 def scd2_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every recorded account change with the type and status before and after."""
     return hist.change_log(_layers(spark, base_dir).account_history)
@@ -424,6 +438,11 @@ def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.landing_file_inventory(_layers(spark, base_dir).bronze["transactions"])
 
 
+def fraud_daily_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's fraud figures as first published and as they stand now."""
+    return deliveries.fraud_daily_restatement(_layers(spark, base_dir).bronze["transactions"])
+
+
 def merchant_attribute_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant category, risk score and foreign-flag changes between loads."""
     return merch.merchant_attribute_changes(_layers(spark, base_dir).bronze["merchants"])
@@ -466,6 +485,14 @@ def fraud_weight_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.fraud_weight_fit(spark, _signals(_layers(spark, base_dir), keep=("is_fraud",)))
 
 
+def fraud_model_train(spark: SparkSession, base_dir: str, start: datetime = MODEL_START) -> DataFrame:
+    """Train a fraud model on the transactions before ``start``, store it, and score all later ones with it."""
+    fact = stored(_layers(spark, base_dir).fact, "fraud-model-fact")
+    folder = new_run_folder(spark, "fraud-model")
+    fraud_model.train_fraud_model(fraud_model.before(fact, start)).save(folder)
+    return fraud_model.FraudModel.load(spark, folder).score(fraud_model.from_then_on(fact, start))
+
+
 def account_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions and amount of each transaction's account in the hour up to it."""
     return risk.account_velocity(_layers(spark, base_dir).fact)
@@ -522,3 +549,14 @@ def stream_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     from ledgerlake.streaming.merge import FactPublisher
 
     return _stream(spark, base_dir, "fact", FactPublisher)
+
+
+def stream_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts on every transaction that the fraud rule found suspicious in any delivery, raised from the raw stream."""
+    from ledgerlake.sources.tables import BRONZE_FILE
+    from ledgerlake.streaming.alerts import raise_fraud_alerts
+
+    layers = _layers(spark, base_dir)
+    return raise_fraud_alerts(
+        _store(spark, "stream-fraud-alerts"), f"{base_dir.rstrip('/')}/{BRONZE_FILE.format(entity='transactions')}",
+        layers.bronze["transactions"].schema, layers.silver_merchants, risk.account_spend_baseline(layers.fact))

@@ -3,10 +3,13 @@ late arrivals and the landing files themselves."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import basename, differs, event_date, utc_date
+from ledgerlake.functions.columns import (
+    basename, cents, differs, event_date, is_true, money_from_cents, utc_date,
+)
+from ledgerlake.operators.dedupe import dedupe_latest
 from ledgerlake.schemas import INGESTED_AT, SOURCE_FILE, TRANSACTION_COLUMNS
 
 KEY = "transaction_id"
@@ -107,3 +110,49 @@ def landing_file_inventory(bronze: DataFrame) -> DataFrame:
         landing_date("source_file").alias("landing_date"),
         "ingested_at", "row_count", "distinct_transactions", "min_event_time", "max_event_time",
     )
+
+
+def survivors_by_day(transactions: DataFrame) -> DataFrame:
+    """Every row that was a transaction's newest at the end of some load day, with the days it stayed so.
+
+    ``known_from`` is the UTC date of its load, and ``known_until`` the next one that brought the transaction again
+    (NULL while none did). The rows whose interval holds a date are the deduplicated table of that evening.
+    """
+    loaded = dedupe_latest(transactions.withColumn("known_from", utc_date(INGESTED_AT)), ["transaction_id", "known_from"])
+    by_load = Window.partitionBy("transaction_id").orderBy("known_from")
+    return loaded.withColumn("known_until", F.lead("known_from").over(by_load))
+
+
+def fraud_daily_restatement(transactions: DataFrame) -> DataFrame:
+    """Each day's fraud figures when they were first published, and now.
+
+    A day is published with the first load after it. Both states come from one pass: rows are summed by
+    event day and by the days they were known, which leaves few rows to compare with the publication dates.
+    """
+    fraud = is_true("is_fraud")
+    states = survivors_by_day(transactions).where("timestamp is not null").groupBy(
+        event_date("timestamp").alias("transaction_date"), "known_from", "known_until",
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(fraud).alias("fraudulent_transactions"),
+        F.coalesce(F.sum(F.when(fraud, cents("amount"))), F.lit(0)).alias("fraud_exposure"),
+    )
+    loads = transactions.select(utc_date(INGESTED_AT).alias("load_date")).distinct()
+    days = states.select("transaction_date").distinct()
+    published = days.join(loads, F.col("load_date") > F.col("transaction_date"), "left").groupBy("transaction_date").agg(
+        F.min("load_date").alias("published"))
+    then = (F.col("known_from") <= F.col("published")) & (
+        F.col("known_until").isNull() | (F.col("known_until") > F.col("published")))
+    now = F.col("known_until").isNull()
+
+    def total(column: str, state: Column, label: str) -> Column:
+        value = F.sum(F.when(state, F.col(column)).otherwise(F.lit(0)))
+        if column == "fraud_exposure":
+            value = money_from_cents(value)
+        known = F.lit(True) if label == "final" else F.max("published").isNotNull()
+        return F.when(known, value).alias(f"{label}_{column}")
+
+    measures = ("transactions", "fraudulent_transactions", "fraud_exposure")
+    totals = states.join(published, "transaction_date").groupBy("transaction_date").agg(
+        *(total(m, state, label) for m in measures for label, state in (("first", then), ("final", now))))
+    return totals.where("coalesce(first_transactions, 0) > 0 or final_transactions > 0")

@@ -214,6 +214,23 @@ def change_log(history: DataFrame) -> DataFrame:
     )
 
 
+def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions that a repair of the history added, removed or gave another end.
+
+    A version is known by its account and the load time of the row that opened it.
+    """
+    version = [KEY, INGESTED_AT]
+
+    def ends(history: DataFrame, name: str) -> DataFrame:
+        return history.select(*version, F.col("effective_end_date").alias(f"end_{name}"), F.lit(True).alias(name))
+
+    change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+              .when(differs("end_before", "end_after"), "redated"))
+    return (ends(before, "before").join(ends(after, "after"), version, "full_outer")
+            .withColumn("change", change).where("change is not null")
+            .select(*version, "change", "end_before", "end_after"))
+
+
 def status_trend(history: DataFrame, snapshot_dates: DataFrame) -> DataFrame:
     """Accounts per recorded status on each snapshot date.
 

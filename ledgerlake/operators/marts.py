@@ -36,20 +36,9 @@ def staging_transactions(silver_txn: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def staging_customers(silver_cust: DataFrame) -> DataFrame:
-    return silver_cust.select(*CUSTOMER_COLUMNS, "_source_file", "_ingested_at")
-
-
-def staging_merchants(silver_merch: DataFrame) -> DataFrame:
-    return silver_merch.select(*MERCHANT_COLUMNS, "_source_file", "_ingested_at")
-
-
-def staging_accounts(history: DataFrame) -> DataFrame:
-    return history.withColumnRenamed("status", "account_status")
-
-
-def transactions_enriched(staged_txn: DataFrame, silver_merch: DataFrame) -> DataFrame:
-    """Attach merchant category, risk score and foreign flag by exact id match.
+def transactions_enriched(staged_txn: DataFrame, silver_merch: DataFrame, keep=()) -> DataFrame:
+    """Attach merchant category, risk score and foreign flag by exact id match
+    (``keep`` names extra columns to carry along).
 
     A left join: unknown or NULL merchant ids keep their row with NULL
     attributes. The merchant side is one row per id, so no row is repeated.
@@ -63,7 +52,7 @@ def transactions_enriched(staged_txn: DataFrame, silver_merch: DataFrame) -> Dat
         F.col("risk_score").alias("merchant_risk_score"),
         F.col("is_foreign").alias("merchant_is_foreign"),
     )
-    return staged_txn.join(merchants, "merchant_id", "left").select(*FACT_COLUMNS)
+    return staged_txn.join(merchants, "merchant_id", "left").select(*FACT_COLUMNS, *keep)
 
 
 def fact_transactions(enriched: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ _VERSION_LOG = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("loaded_until", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("loads", T.ArrayType(T.LongType())),
 ])
 
 
@@ -136,16 +137,16 @@ class TableStore:
         return f"{self.path(layer, name)}/_versions"
 
     def live_version(self, layer: str, name: str):
-        """The newest log entry (version, folder, loaded_until, written_at), or None."""
+        """The newest log entry (version, folder, loaded_until, written_at, loads), or None."""
         if not path_exists(self.spark, self._log(layer, name)):
             return None
         log = self.spark.read.schema(_VERSION_LOG).parquet(self._log(layer, name))
         return log.orderBy(F.desc("version"), F.desc("written_at")).first()
 
-    def write_version(self, df: DataFrame, layer: str, name: str, loaded_until: int | None = None) -> DataFrame:
+    def write_version(self, df: DataFrame, layer: str, name: str, loads: list[int] | None = None) -> DataFrame:
         """Write ``df`` as the next version, then make it live.
 
-        ``loaded_until`` notes how far the version has taken in its source. As it is part of the entry
+        ``loads`` notes which loads of its source the version has taken in. As it is part of the entry
         that makes the version live, a stopped run never applies anything twice.
         """
         live = self.live_version(layer, name)
@@ -153,7 +154,7 @@ class TableStore:
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.path(layer, name)}/{folder}")
         entry = self.spark.createDataFrame(
-            [(version, folder, loaded_until, datetime.now(timezone.utc))], _VERSION_LOG
+            [(version, folder, max(loads, default=None) if loads else None, datetime.now(timezone.utc), loads)], _VERSION_LOG
         )
         entry.coalesce(1).write.mode("append").parquet(self._log(layer, name))
         if self.register:

@@ -33,7 +33,7 @@ from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
 from ledgerlake.sources.tables import TableStore, path_exists
-from ledgerlake.streaming.ingest import ANY_AGE
+from ledgerlake.streaming.ingest import ANY_AGE, drain_batches
 
 KEY = "transaction_id"
 BATCH = "batch"
@@ -105,7 +105,12 @@ def parquet_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The Parquet table at ``path``, one file or a folder to which files are added, as a stream."""
+    """The Parquet table at ``path``, one file or a folder to which files are added, as a stream.
+
+    A table that does not exist is an error, as the stream would wait for it without a word.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
     reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -124,13 +129,7 @@ def maintain(stream: DataFrame, state: LatestRowState, checkpoint: str, publish:
         previous, current = state.merge(batch, batch_id)
         publish(previous, current, batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    drain_batches(stream, checkpoint, on_batch)
 
 
 def _enrich(raw: DataFrame, merchants: DataFrame) -> DataFrame:
