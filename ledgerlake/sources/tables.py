@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BRONZE_FILE = "bronze_{entity}.parquet"
+# Tables that grow by micro-batches have a folder for each, named by this column, which is not one of theirs.
+BATCH_FOLDER = "_batch"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -127,7 +129,7 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.path(layer, name)).drop(BATCH_FOLDER)
 
     def exists(self, layer: str, name: str) -> bool:
         return path_exists(self.spark, self.path(layer, name))
