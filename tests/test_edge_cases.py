@@ -449,3 +449,8 @@ def test_an_empty_account_id_counts_as_an_account(spark):
     at = dt.datetime(2024, 1, 10)
     fact = _fact(spark, [(str(i), a, "M", "purchase", 1.0, "web", at, "approved", False) for i, a in enumerate(["", "B", "B", None])])
     assert risk.merchant_daily_distinct_accounts_approx(fact).first()["accounts_approx"] == 2
+
+
+def test_median_of_an_account_with_many_amounts(spark):
+    amounts = spark.range(2_000_001).select(F.lit("a").alias("account_id"), (F.col("id") * 7919 % 2_000_001).alias("amount"))
+    assert [tuple(r) for r in risk.exact_median(amounts, "account_id", "amount").collect()] == [("a", 2_000_001, 1_000_000.0)]
