@@ -47,36 +47,43 @@ def _renamed(turns: str, role: str, text: str) -> Column:
 
 
 def _instruction(*fields: str) -> Column:
-    text = F.concat_ws("\n\n", *(F.col(f).cast("string") for f in fields))
+    """One user turn of all fields that are not empty."""
+    text = F.concat_ws("\n\n", *(F.nullif(F.col(f).cast("string"), F.lit("")) for f in fields))
     return F.struct(F.lit("user").alias("role"), text.alias("text"))
 
 
-def _prompted() -> Column:
-    """The messages, after the prompt unless it is one of them."""
-    messages = _renamed("messages", "role", "content")
-    prompt = F.col("prompt").cast("string")
-    return F.when(F.exists(messages, lambda t: t["text"] == prompt), messages).otherwise(
-        F.concat(F.array(_turn("user", "prompt")), messages))
+def _led(role: str, field: str, turns: Column) -> Column:
+    """The turns, after one with the text of ``field`` unless that is one of them."""
+    text = F.col(field).cast("string")
+    return F.when(F.exists(turns, lambda t: t["text"] == text), turns).otherwise(F.concat(F.array(_turn(role, field)), turns))
 
 
-# Filled paths of a record, and its turns.
-LAYOUTS = {
+def _after_system(turns: Column) -> Column:
+    return F.when(F.col("system").cast("string") == "", turns).otherwise(_led("system", "system", turns))
+
+
+def _asked(question: str, answer: str) -> Column:
+    return F.array(_turn("user", question), _turn("assistant", answer))
+
+
+_PLAIN = {
     ("turns[].role", "turns[].text"): lambda: _renamed("turns", "role", "text"),
     ("messages[].content", "messages[].role"): lambda: _renamed("messages", "role", "content"),
+    ("messages[].content", "messages[].role", "prompt"): lambda: _led(
+        "user", "prompt", _renamed("messages", "role", "content")),
     ("conversations[].from", "conversations[].value"): lambda: _renamed("conversations", "from", "value"),
     ("prompt",): lambda: F.array(_turn("user", "prompt")),
-    ("prompt", "response"): lambda: F.array(_turn("user", "prompt"), _turn("assistant", "response")),
-    ("prompt", "response", "system"): lambda: F.array(
-        _turn("system", "system"), _turn("user", "prompt"), _turn("assistant", "response")),
+    ("prompt", "response"): lambda: _asked("prompt", "response"),
+    ("completion", "prompt"): lambda: _asked("prompt", "completion"),
+    ("answer", "question"): lambda: _asked("question", "answer"),
     ("instruction", "output"): lambda: F.array(_instruction("instruction"), _turn("assistant", "output")),
     ("input", "instruction", "output"): lambda: F.array(
         _instruction("instruction", "input"), _turn("assistant", "output")),
-    ("instruction", "output", "system"): lambda: F.array(
-        _turn("system", "system"), _instruction("instruction"), _turn("assistant", "output")),
-    ("input", "instruction", "output", "system"): lambda: F.array(
-        _turn("system", "system"), _instruction("instruction", "input"), _turn("assistant", "output")),
-    ("messages[].content", "messages[].role", "prompt"): _prompted,
 }
+
+# Filled paths of a record, and its turns. Each layout can come with a system text besides.
+LAYOUTS = _PLAIN | {
+    tuple(sorted((*layout, "system"))): lambda turns=turns: _after_system(turns()) for layout, turns in _PLAIN.items()}
 _KNOWN = {path for layout in LAYOUTS for path in layout}
 
 
@@ -103,15 +110,27 @@ def _filled(paths: dict[str, str]) -> Column:
 
 
 def unmapped_records(records: DataFrame) -> DataFrame:
-    """The records with filled fields that fit no layout, so that ``canonical_turns`` finds no turns in them."""
-    return records.where(~_filled(field_paths(records.schema)).isin("", *("\n".join(layout) for layout in LAYOUTS)))
+    """The records that hold text but fit no layout, so that ``canonical_turns`` finds no turns in them.
+
+    Text in columns that no layout names counts as well, as it may be a conversation in a layout not known yet.
+    """
+    def texts(kind: T.DataType) -> bool:
+        if isinstance(kind, T.ArrayType):
+            return texts(kind.elementType)
+        return any(texts(f.dataType) for f in kind) if isinstance(kind, T.StructType) else isinstance(kind, T.StringType)
+
+    filled = F.coalesce(*(F.when(F.col(f"`{f.name}`").isNotNull(), True) for f in records.schema if texts(f.dataType)),
+                        F.lit(False))
+    known = _filled(field_paths(records.schema)).isin(["\n".join(layout) for layout in LAYOUTS])
+    return records.where(filled & ~known)
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` with its column ``turns`` made or replaced: an array of ``role`` and ``text``.
 
     Columns that no layout names play no part. Records whose fields fit no layout, or are all
-    null, get an empty array; ``unmapped_records`` lists the former. Null texts and roles become empty.
+    null, get an empty array; ``unmapped_records`` lists the former. Null texts and roles become empty, an empty
+    ``system`` makes no turn, and an empty ``input`` adds nothing to the instruction.
     """
     paths = field_paths(records.schema)
     filled = _filled(paths)

@@ -112,3 +112,24 @@ def test_copies_leave_enough_pivots(spark):
         far[i] = np.inf
         hits += len({r.vec_id for r in rows if r.query_id == i} & set(np.lexsort((np.arange(2300), far))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(asked)
+
+
+def test_no_layout_loses_text_silently(spark):
+    kinds = ("id int, prompt string, completion string, question string, answer string, system string, instruction string, "
+             "input string, output string, messages array<struct<role:string, content:string>>, "
+             "conversations array<struct<from:string, value:string>>, dialogue string")
+    # Made-up records.
+    rows = [
+        {"id": 1, "system": "be kind", "messages": [("user", "hi"), ("assistant", "yo")]},
+        {"id": 2, "system": "be kind", "conversations": [("system", "be kind"), ("human", "hi")]},
+        {"id": 3, "prompt": "q", "completion": "a"}, {"id": 4, "question": "q", "answer": "a", "system": ""},
+        {"id": 5, "instruction": "do", "input": "", "output": "done"},
+        {"id": 6, "dialogue": "A: hi"}, {"id": 7, "answer": "a"}, {"id": 8},
+    ]
+    records = spark.createDataFrame(rows, kinds)
+    found = {r.id: [tuple(t) for t in r.turns] for r in chat_format.canonical_turns(records).collect()}
+    both = [("user", "q"), ("assistant", "a")]
+    assert found == {
+        1: [("system", "be kind"), ("user", "hi"), ("assistant", "yo")], 2: [("system", "be kind"), ("user", "hi")],
+        3: both, 4: both, 5: [("user", "do"), ("assistant", "done")], 6: [], 7: [], 8: []}
+    assert {r.id for r in chat_format.unmapped_records(records).collect()} == {6, 7}
