@@ -24,6 +24,7 @@ from ledgerlake.operators.dedupe import dedupe_latest as newest_per_key
 from ledgerlake.operators.incremental import FactTable, fact_differences, high_watermark_filter as keep_newer
 from ledgerlake.plans import gold, silver
 from ledgerlake.plans.layers import Layers
+from ledgerlake.plans.nightly import score_new_nights
 from ledgerlake.plans.replay import replay_batches
 from ledgerlake.schemas import INGESTED_AT
 from ledgerlake.sources.tables import TableStore, new_run_folder, stored
@@ -493,6 +494,19 @@ def fraud_model_train(spark: SparkSession, base_dir: str, start: datetime = MODE
     return fraud_model.FraudModel.load(spark, folder).score(fraud_model.from_then_on(fact, start))
 
 
+def nightly_fraud_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every transaction once, with its first load, against what was known by then.
+
+    The loads before the cut-off are caught up on in one run and the later ones in a second, which starts from
+    the stored account sketches.
+    """
+    store = _store(spark, "nightly-scoring")
+    layers = _layers(spark, base_dir)
+    for known in (_before_cutoff(layers), layers):
+        scores = score_new_nights(store, known.bronze["transactions"], layers.bronze["merchants"])
+    return scores
+
+
 def account_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions and amount of each transaction's account in the hour up to it."""
     return risk.account_velocity(_layers(spark, base_dir).fact)
