@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import event_date, micros, utc_date
 from ledgerlake.operators import (
-    activity, deliveries, fraud_model, history as hist, marts, merchants as merch, quality, risk,
+    activity, deliveries, exposure, fraud_model, history as hist, marts, merchants as merch, quality, risk,
 )
 from ledgerlake.operators.dedupe import dedupe_latest as newest_per_key
 from ledgerlake.operators.incremental import FactTable, fact_differences, high_watermark_filter as keep_newer
@@ -507,6 +507,11 @@ def nightly_fraud_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores
 
 
+def common_purchase_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants where unusually many accounts paid shortly before they were defrauded elsewhere, per week."""
+    return exposure.common_purchase_points(_layers(spark, base_dir).fact)
+
+
 def account_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions and amount of each transaction's account in the hour up to it."""
     return risk.account_velocity(_layers(spark, base_dir).fact)
