@@ -8,7 +8,7 @@ lookback window before it, and replaces target rows by ``transaction_id``
 :class:`FactTable` stores the fact as one Parquet folder per load plus a
 small load log. A load appends only its own rows; the table's rows are, per
 key, the row of the newest load. The log names each live folder and the table's watermark
-after the load, so a load never rewrites earlier ones, and what a stopped load
+after the load, so a load never rewrites earlier ones and seldom opens their files. What a stopped load
 left behind is never read and never in the way. :meth:`FactTable.compact` folds the loads into one.
 Many small loads in a row can buffer their log entries (:meth:`FactTable.batched_log`);
 if such a run stops, none of them counts and the next run loads their rows again.
@@ -205,11 +205,12 @@ class FactTable:
         marks = [m for m in (None if full else self.watermark(), stats["watermark"]) if m is not None]
         entry = (seq, folder, datetime.now(timezone.utc), max(marks, default=None), full, stats["rows"])
         self._live = [entry] if full else [*live, entry]
-        if replaces_newest:
-            # Corrections may have moved the newest row back.
-            newest = self.read().agg(F.max(TS)).first()[0]
-            entry = (*entry[:3], newest, *entry[4:])
-            self._live[-1] = entry
+        if replaces_newest and stats["rows"] and stats["watermark"] != entry[3]:
+            # Corrections may have moved the newest row back. Only files with rows of its time can tell.
+            live = self.read()
+            if live.where(F.col(TS) == F.lit(entry[3].isoformat(sep=" ")).cast("timestamp_ntz")).isEmpty():
+                entry = (*entry[:3], live.agg(F.max(TS)).first()[0], *entry[4:])
+                self._live[-1] = entry
         if self._pending is not None:
             self._pending.append(entry)
         else:

@@ -4,7 +4,7 @@ The raw transaction table is read as a stream. For every micro-batch:
 
 1. the batch is reduced to its newest row per ``transaction_id``;
 2. the previous survivors of just those keys are looked up in the stored
-   state (a null-safe semi join against the keys of the batch);
+   state, of which only files that may hold one of the keys are opened;
 3. the new survivors are the top rows of previous and incoming rows under
    the deduplication order, which is total over the whole row, so the
    result does not depend on batch boundaries or arrival order;
@@ -32,6 +32,7 @@ from ledgerlake.functions.columns import cents, event_date, is_true, money_from_
 from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
+from ledgerlake.sources.key_ranges import in_key_order, key_ranges, may_share_keys
 from ledgerlake.sources.tables import TableStore, path_exists
 from ledgerlake.streaming.ingest import ANY_AGE, drain_batches
 
@@ -57,13 +58,12 @@ class KeyedLoads:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
 
-    def stored(self, before: int | None = None) -> DataFrame | None:
-        """All stored rows with their batch id, optionally only earlier batches."""
+    def stored(self) -> DataFrame | None:
+        """All stored rows with their batch id."""
         if not path_exists(self.spark, self.path):
             return None
         schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         rows = self.stored()
@@ -74,26 +74,38 @@ class KeyedLoads:
 
 
 class LatestRowState:
-    """Newest raw row per key, stored per micro-batch."""
+    """Newest raw row per key, stored per micro-batch, with an index of the keys in each file."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = KEY):
-        self.rows = KeyedLoads(spark, path, schema, key)
+        if path_exists(spark, _batch_folder(path, 0)):
+            raise RuntimeError(f"{path} was written by an earlier release; start again from an empty folder")
+        self.rows = KeyedLoads(spark, f"{path}/rows", schema, key)
+        self.index = f"{path}/keys"
         self.key = key
 
+    def files_with_keys_of(self, batch_id: int) -> list[str]:
+        """The files of earlier batches that may hold a key of this one."""
+        index = self.rows.spark.read.parquet(self.index)
+        found = may_share_keys(index.where(F.col(BATCH) < batch_id), index.where(F.col(BATCH) == batch_id))
+        return [f"{_batch_folder(self.rows.path, r[BATCH])}/{r['file']}" for r in found.select(BATCH, "file").distinct().collect()]
+
     def previous(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """Survivors, as of the batches before ``batch_id``, of the given keys."""
-        stored = self.rows.stored(before=batch_id)
-        if stored is None:
-            return self.rows.spark.createDataFrame([], self.rows.schema)
+        spark, schema = self.rows.spark, self.rows.schema
+        files = self.files_with_keys_of(batch_id)
+        if not files:
+            return spark.createDataFrame([], schema)
+        earlier = spark.read.schema(schema).parquet(*files)
         wanted = keys.select(F.col(self.key).alias("__k")).distinct()
-        hits = stored.join(wanted, stored[self.key].eqNullSafe(wanted["__k"]), "left_semi")
-        return dedupe_latest(hits.select(*self.rows.schema.names), [self.key])
+        hits = earlier.join(wanted, earlier[self.key].eqNullSafe(wanted["__k"]), "left_semi")
+        return dedupe_latest(hits, [self.key])
 
     def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store the batch; return (previous survivors, new survivors) of its keys."""
-        spark = self.rows.spark
-        self.rows.write(dedupe_latest(batch.select(*self.rows.schema.names), [self.key]), batch_id)
-        incoming = spark.read.schema(self.rows.schema).parquet(_batch_folder(self.rows.path, batch_id))
+        newest = dedupe_latest(batch.select(*self.rows.schema.names), [self.key])
+        self.rows.write(in_key_order(newest, self.key), batch_id)
+        incoming = self.rows.spark.read.schema(self.rows.schema).parquet(_batch_folder(self.rows.path, batch_id))
+        key_ranges(incoming, self.key).coalesce(1).write.mode("overwrite").parquet(_batch_folder(self.index, batch_id))
         previous = self.previous(incoming, batch_id)
         current = dedupe_latest(previous.unionByName(incoming), [self.key])
         return previous, current
@@ -127,7 +139,12 @@ def maintain(stream: DataFrame, state: LatestRowState, checkpoint: str, publish:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         previous, current = state.merge(batch, batch_id)
-        publish(previous, current, batch_id)
+        # Publishers compare both, and the new survivors are made from the previous ones.
+        previous.persist()
+        try:
+            publish(previous, current, batch_id)
+        finally:
+            previous.unpersist()
 
     drain_batches(stream, checkpoint, on_batch)
 
