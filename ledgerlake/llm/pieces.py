@@ -224,6 +224,10 @@ def relax(model: PieceModel, points: np.ndarray, start: np.ndarray, piece: np.nd
     ``points`` are the block's code points, with a -1 after each chunk.
     """
     n, unknown = len(points), len(model.pieces)
+    # Where no piece lies across a place, what is before it does not matter to what follows. Such parts of a chunk
+    # are followed at the same time, so that long texts without spaces take few steps.
+    across = np.bincount(start + 1, minlength=n + 2) - np.bincount(start + model.lengths[piece], minlength=n + 2)
+    free = np.cumsum(across)[:n + 1] == 0
     alone = np.ones(n, bool)
     alone[start[model.lengths[piece] == 1]] = False
     usable = np.isfinite(model.scores[piece])
@@ -234,11 +238,13 @@ def relax(model: PieceModel, points: np.ndarray, start: np.ndarray, piece: np.nd
     scores = np.append(model.scores, model.scores[np.isfinite(model.scores)].min(initial=0) - 10)
 
     borders = np.concatenate([[-1], np.flatnonzero(points < 0)])
-    begin = np.repeat(borders[:-1] + 1, np.diff(borders))
+    chunk = np.repeat(borders[:-1] + 1, np.diff(borders))
     end = start + lengths[piece]
+    begin = np.maximum.accumulate(np.where(free[:-1], np.arange(n), chunk))
     level = end - begin[start]
     order = np.argsort((level * (n + 1) + end) * 64 - np.minimum(lengths[piece], 63))
     start, piece, end, level = start[order], piece[order], end[order], level[order]
+    first = begin[start] == start
 
     best = np.zeros(n + 1)
     last = np.full(n + 1, -1)
@@ -251,12 +257,13 @@ def relax(model: PieceModel, points: np.ndarray, start: np.ndarray, piece: np.nd
             chosen, waiting = group.copy(), np.arange(len(group))
             while len(waiting):
                 edge = chosen[waiting]
-                waiting = waiting[~_can_follow(model, last[start[edge]], piece[edge])]
+                waiting = waiting[~_can_follow(
+                    model, np.where(first[edge], -1, last[start[edge]]), piece[edge])]
                 chosen[waiting] += 1
                 if np.any(end[np.minimum(chosen[waiting], high - 1)] != end[group[waiting]]):
                     raise ValueError("the vocabulary's merges contradict each other")
         else:
-            total = best[start[low:high]] + scores[piece[low:high]]
+            total = np.where(first[low:high], 0, best[start[low:high]]) + scores[piece[low:high]]
             top = np.maximum.reduceat(total, group - low)
             sizes = np.diff(np.append(group, high))
             winners = np.flatnonzero(total == np.repeat(top, sizes))
@@ -264,8 +271,10 @@ def relax(model: PieceModel, points: np.ndarray, start: np.ndarray, piece: np.nd
             chosen = low + winners[np.unique(owner, return_index=True)[1]]
             best[end[chosen]] = top
         last[end[chosen]] = piece[chosen]
-        count[end[chosen]] = count[start[chosen]] + np.where(
+        count[end[chosen]] = np.where(first[chosen], 0, count[start[chosen]]) + np.where(
             piece[chosen] == unknown, width[start[chosen]], 1)
+    passed = np.cumsum(np.where(free, count, 0))
+    count[1:] += passed[begin] - passed[chunk]
     return Path(last, count)
 
 

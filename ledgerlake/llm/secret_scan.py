@@ -13,12 +13,16 @@ Everything is done by Spark's built-in functions. Positions count code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import stored
 
 REACH = 200
+GROUP = 256
+PAGE = 1000
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kinds in their order of report, then parts that only support weak candidates.
@@ -36,33 +40,57 @@ MIN_ASSIGNED = 12
 SPAN = "struct<start:int, rank:int, end:int, kind:string>"
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used there."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, of which there must be some, what those before it come to, starting from 0.
+
+    An array that grows is copied for every element. So the values are taken in groups, and
+    long arrays cost little more for each value than short ones.
+    """
+    def grow(found: Column, value: Column) -> Column:
+        return F.array_append(found, merge(F.element_at(found, -1), value))
+
+    def run(groups: Column) -> Column:
+        totals = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), merge))
+        starts = F.aggregate(totals, F.array(F.lit(0)), grow)
+        return F.flatten(F.zip_with(groups, F.slice(starts, 1, F.size(groups)), lambda group, start: F.slice(
+            F.aggregate(group, F.array(start), grow), 1, F.size(group))))
+
+    return _with(values, lambda v: _with(F.transform(
+        F.sequence(F.lit(0), F.size(v) - 1, F.lit(GROUP)), lambda i: F.slice(v, i + 1, GROUP)), run))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """All matches of one kind, from the left, as an array of spans.
 
     The text is split at the matches; lengths of what lies between and of the matches add up to
     the positions.
     """
-    pattern = F.lit(PATTERNS[kind])
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    pieces = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), found.alias("found"))
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["found"])
+    def span(piece: Column, before: Column) -> Column:
+        start = before + piece["gap"]
         name = F.lit(kind)
         if kind == "assign":
             size = F.length(F.regexp_extract(piece["found"], PATTERNS[kind], 2))
             name = F.when(size >= MIN_ASSIGNED, "assign").otherwise("weak")
         place = F.array_position(F.lit(list(REPORTED)), name)
         rank = F.when(place > 0, place).otherwise(SUPPORT_RANK).cast("int")
-        span = F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), name.alias("kind"))
-        spans = F.when(piece["found"].isNull() | name.isNull(), state["spans"]).otherwise(
-            F.array_append(state["spans"], span))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct(start.alias("start"), rank.alias("rank"), (start + F.length(piece["found"])).alias("end"),
+                        name.alias("kind"))
+
+    def spans(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(matches))
+        pieces = F.zip_with(gaps, matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("found")))
+        return _with(pieces, lambda p: F.zip_with(p, _before_each(
+            F.transform(p, lambda x: x["gap"] + F.length(x["found"])), lambda a, b: a + b), span))
 
-    empty = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, start, add)["spans"]).otherwise(empty)
+    none = F.array().cast(f"array<{SPAN}>")
+    return _with(found, lambda matches: F.when(F.size(matches) > 0, spans(matches)).otherwise(none))
 
 
 def secret_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), reach: int = REACH) -> DataFrame:
@@ -101,15 +129,19 @@ def secret_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), reach: in
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with every span replaced by ``mask``; overlapping spans become one."""
-    def step(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(new, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, step)
-    return F.when(F.size(spans) > 0, F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-                  ).otherwise(text)
+    """``text`` with every span replaced by ``mask``; overlapping spans become one. ``spans`` are sorted by start."""
+    def between(pages: Column, start: Column, end: Column) -> Column:
+        # A place in a long text is only found by counting from its start, so it is looked up on its page.
+        first = F.floor(start / PAGE).cast("int")
+        near = F.array_join(F.slice(pages, first + 1, F.floor(end / PAGE).cast("int") - first + 1), "")
+        return F.substring(near, start - first * PAGE + 1, end - start)
+
+    def masked(pages: Column) -> Column:
+        done = _before_each(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        parts = F.zip_with(spans, done, lambda span, at: F.when(
+            span["start"] >= at, F.concat(between(pages, at, span["start"]), F.lit(mask))).otherwise(""))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), F.substring(text, last + 1, F.length(text)))
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _with(pages, masked)).otherwise(text)

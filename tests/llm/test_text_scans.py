@@ -204,3 +204,22 @@ def test_best_match_equals_the_literal_distance():
         item, text = rng.integers(0, 4, 6), rng.integers(0, 4, 10)
         wanted = min(distance(item, text[a:b]) for a in range(11) for b in range(a, 11))
         assert decontamination.best_match(item, text)[0] == wanted
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up keys. Their number is over what is counted at once, and their places lie on many pages.
+    keys = [f"{i:032x}" for i in range(3000)]
+    text = "é ".join(keys)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = secret_scan.secret_spans(docs, ("text",)).withColumn(
+        "masked", secret_scan.mask_spans(F.col("text"), F.col("spans"))).first()
+    assert [text[s.start:s.end] for s in found.spans] == keys
+    assert found.masked == "é ".join(["[SECRET]"] * len(keys))
+
+
+def test_masks_of_overlapping_spans(spark):
+    text = "0123456789" * 300
+    spans = [(0, 3), (2, 5), (5, 6), (990, 2010), (1000, 1001), (2500, 3000)]
+    rows = spark.createDataFrame([(text, spans), (text, []), ("", [])], "text string, spans array<struct<start:int, end:int>>")
+    masked = [r[0] for r in rows.select(secret_scan.mask_spans(F.col("text"), F.col("spans"), "#")).collect()]
+    assert masked == ["##" + text[6:990] + "#" + text[2010:2500] + "#", text, ""]

@@ -1,5 +1,6 @@
 """The token codec and the token counts against the tokenizer library itself."""
 
+import base64
 import os
 import random
 
@@ -51,6 +52,17 @@ def test_ids_counts_and_text_equal_the_librarys(models):
     assert sentencepiece_codec.decode_batch(model.decoded, ids).to_pylist() == [library.decode(w) for w in wanted]
 
 
+def test_long_texts_without_spaces(models):
+    """They take few steps, as most places in them are not inside any piece."""
+    model, library = models
+    rnd = random.Random(5)
+    # Made up for the test.
+    given = [base64.b64encode(rnd.randbytes(30_000)).decode(), "".join(chr(rnd.randrange(0x4E00, 0x9FA5)) for _ in range(30_000))]
+    wanted = library.encode(given)
+    assert sentencepiece_codec.Encoder(model).encode(pa.array(given)).to_pylist() == wanted
+    assert token_counts.Counter(model).count(pa.array(given)).tolist() == [len(w) for w in wanted]
+
+
 def test_forgetting_chunks_changes_nothing(models):
     model, library = models
     encoder = sentencepiece_codec.Encoder(model)
