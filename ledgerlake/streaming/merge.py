@@ -2,7 +2,7 @@
 
 The raw transaction table is read as a stream. For every micro-batch:
 
-1. the batch is reduced to its newest row per ``transaction_id``;
+1. the batch is put in order of its keys and reduced to its newest row per ``transaction_id``;
 2. the previous survivors of just those keys are looked up in the stored
    state, of which only files that may hold one of the keys are opened;
 3. the new survivors are the top rows of previous and incoming rows under
@@ -24,20 +24,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import cents, event_date, is_true, money_from_cents, safe_ratio
 from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
-from ledgerlake.operators.dedupe import dedupe_latest
+from ledgerlake.operators.dedupe import dedupe_latest, survivor_order, top_rows
 from ledgerlake.sources.key_ranges import in_key_order, key_ranges, may_share_keys
 from ledgerlake.sources.tables import TableStore, path_exists
 from ledgerlake.streaming.ingest import ANY_AGE, drain_batches
 
 KEY = "transaction_id"
 BATCH = "batch"
+CHANGED = "__changed"
 SUMMARY_KEYS = ("transaction_date", "merchant_category", "channel")
 
 
@@ -69,8 +70,10 @@ class KeyedLoads:
         rows = self.stored()
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        newest = Window.partitionBy(self.key).orderBy(F.col(BATCH).desc())
-        return rows.withColumn("__r", F.row_number().over(newest)).where("__r = 1").select(*self.schema.names)
+        first, last = rows.agg(F.min(BATCH), F.max(BATCH)).first()
+        if first != last:  # a single batch has each key once
+            rows = top_rows(rows.repartition(self.key), [self.key], [F.col(BATCH).desc()])
+        return rows.select(*self.schema.names)
 
 
 class LatestRowState:
@@ -89,26 +92,34 @@ class LatestRowState:
         found = may_share_keys(index.where(F.col(BATCH) < batch_id), index.where(F.col(BATCH) == batch_id))
         return [f"{_batch_folder(self.rows.path, r[BATCH])}/{r['file']}" for r in found.select(BATCH, "file").distinct().collect()]
 
-    def previous(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """Survivors, as of the batches before ``batch_id``, of the given keys."""
+    def previous(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
+        """Survivors, as of the batches before ``batch_id``, of the given keys. None if no stored file may hold one."""
         spark, schema = self.rows.spark, self.rows.schema
         files = self.files_with_keys_of(batch_id)
         if not files:
-            return spark.createDataFrame([], schema)
+            return None
         earlier = spark.read.schema(schema).parquet(*files)
         wanted = keys.select(F.col(self.key).alias("__k")).distinct()
         hits = earlier.join(wanted, earlier[self.key].eqNullSafe(wanted["__k"]), "left_semi")
         return dedupe_latest(hits, [self.key])
 
     def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store the batch; return (previous survivors, new survivors) of its keys."""
-        newest = dedupe_latest(batch.select(*self.rows.schema.names), [self.key])
-        self.rows.write(in_key_order(newest, self.key), batch_id)
+        """Store the batch; return (previous survivors, new survivors) of its keys.
+
+        ``CHANGED`` tells which new survivors are not the previous ones.
+        """
+        rows = in_key_order(batch.select(*self.rows.schema.names), self.key)
+        self.rows.write(top_rows(rows, [self.key], survivor_order(rows, [self.key])), batch_id)
         incoming = self.rows.spark.read.schema(self.rows.schema).parquet(_batch_folder(self.rows.path, batch_id))
         key_ranges(incoming, self.key).coalesce(1).write.mode("overwrite").parquet(_batch_folder(self.index, batch_id))
         previous = self.previous(incoming, batch_id)
-        current = dedupe_latest(previous.unionByName(incoming), [self.key])
-        return previous, current
+        new = incoming.withColumn(CHANGED, F.lit(True))
+        if previous is None:
+            return self.rows.spark.createDataFrame([], self.rows.schema), new
+        # Of two equal rows the previous one stays.
+        order = [*survivor_order(incoming, [self.key]), F.col(CHANGED)]
+        both = previous.withColumn(CHANGED, F.lit(False)).unionByName(new)
+        return previous, top_rows(both.repartition(self.key), [self.key], order)
 
 
 def parquet_stream(
@@ -161,7 +172,7 @@ class SilverPublisher:
         self.table = KeyedLoads(store.spark, store.path("silver", "transactions"), silver_schema)
 
     def __call__(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
-        self.table.write(std.standardize_transactions(current.exceptAll(previous)), batch_id)
+        self.table.write(std.standardize_transactions(current.where(CHANGED)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -177,7 +188,7 @@ class FactPublisher:
         self.table = KeyedLoads(store.spark, store.path("gold", "fact_transactions"), fact_schema)
 
     def __call__(self, previous: DataFrame, current: DataFrame, batch_id: int) -> None:
-        self.table.write(_enrich(current.exceptAll(previous), self.merchants), batch_id)
+        self.table.write(_enrich(current.where(CHANGED), self.merchants), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -23,7 +23,7 @@ from ledgerlake.reference_sql import reference_sql
 from ledgerlake.schemas import ENTITIES, INGESTED_AT, TRANSACTION_COLUMNS, TRANSACTIONS
 from ledgerlake.sources.tables import TableStore, read_bronze
 from ledgerlake.streaming.ingest import ingest_transaction_files
-from ledgerlake.streaming.merge import FactPublisher, SilverPublisher, SummaryPublisher, stream_table
+from ledgerlake.streaming.merge import FactPublisher, KeyedLoads, SilverPublisher, SummaryPublisher, stream_table
 
 
 def same_rows(a, b):
@@ -255,6 +255,14 @@ def test_dedupe_limits_groups_before_the_shuffle(spark):
     assert plan.count("Sort [") == plan.count("Exchange ") == 1
 
 
+def test_tables_of_one_batch_are_read_without_a_shuffle(spark, tmp_path):
+    table = KeyedLoads(spark, str(tmp_path / "table"), spark.range(0).schema, "id")
+    table.write(spark.range(5), 0)
+    assert "Exchange" not in _plan(table.read())
+    table.write(spark.range(3, 7), 1)
+    assert sorted(r.id for r in table.read().collect()) == list(range(7))
+
+
 def test_segment_report_aggregates_before_joining(spark):
     plan = _plan(jobs.fraud_by_risk_segment(spark, data_dir("sf0.001")))
     # The per-account partial sums sit below the joins with accounts and customers.
