@@ -21,11 +21,12 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import differs
+from ledgerlake.operators.dedupe import top_rows
 from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sources.tables import path_exists
 
@@ -165,9 +166,9 @@ class FactTable:
             self.spark.read.option("basePath", self.path)
             .parquet(*(f"{self.path}/{entry[1]}" for entry in loads[1:]))
         )
-        newest = Window.partitionBy(KEY).orderBy(F.col("load_seq").desc())
-        later = later.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") == 1).select(*self.columns)
-        return upsert_by_key(base, later)
+        if len(loads) > 2:  # a single load has each key once
+            later = top_rows(later.repartition(KEY), [KEY], [F.col("load_seq").desc()])
+        return upsert_by_key(base, later.select(*self.columns))
 
     def sql(self) -> str:
         """The live fact as a SQL query over the stored files, for a view by name."""
