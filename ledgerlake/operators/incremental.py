@@ -66,13 +66,19 @@ def fact_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
     Each keeps its rebuilt values and gets ``difference`` (``missing`` or ``outdated``) and
     ``changed_columns``. Keys and values match null-safely.
+
+    Rows without a key are joined apart, as a null-safe join would shuffle both tables again that are already
+    dealt out by key.
     """
     names = [c for c in rebuilt.columns if c != KEY]
     old = stored.select(F.lit(True).alias("__held"), *(F.col(c).alias(f"__{c}") for c in rebuilt.columns))
+    new_key, old_key = F.col(KEY), F.col(f"__{KEY}")
+    keyed = rebuilt.where(new_key.isNotNull()).join(old.where(old_key.isNotNull()), new_key == old_key, "left")
+    unkeyed = rebuilt.where(new_key.isNull()).join(old.where(old_key.isNull()), F.lit(True), "left")
     missing = F.col("__held").isNull()
     changed = F.array_compact(F.array(*(F.when(differs(c, f"__{c}"), F.lit(c)) for c in names)))
     return (
-        rebuilt.join(old, F.col(KEY).eqNullSafe(F.col(f"__{KEY}")), "left")
+        keyed.unionByName(unkeyed)
         .withColumn("difference", F.when(missing, "missing").otherwise("outdated"))
         .withColumn("changed_columns", F.when(missing, F.array().cast("array<string>")).otherwise(changed))
         .where(missing | (F.size("changed_columns") > 0))
@@ -97,6 +103,11 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def _newest_load(rows: DataFrame) -> DataFrame:
+    """Each key's row of the newest load."""
+    return top_rows(rows.repartition(KEY), [KEY], [F.col("load_seq").desc()])
+
+
 class FactTable:
     """The transaction fact, stored as appended loads under ``path``."""
 
@@ -150,11 +161,16 @@ class FactTable:
             # One file, so that either all entries count or none.
             self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
+    def _stored(self, loads: list[tuple]) -> DataFrame:
+        """All rows of the given loads, with ``load_seq``."""
+        return self.spark.read.option("basePath", self.path).parquet(*(f"{self.path}/{entry[1]}" for entry in loads))
+
     def read(self) -> DataFrame | None:
         """The live fact: per key, the row of the newest load since the last full load.
 
         The full load only gives up the keys that later loads replaced, so it is not shuffled while
-        those are few, and filters on its columns reach the scan.
+        those are few, and filters on its columns reach the scan. When most rows came later, all loads are
+        dealt out by key together, and later steps by key need no further shuffle.
         """
         loads = [entry for entry in self.loads() if entry[4] or entry[5]]
         if not loads:
@@ -162,13 +178,19 @@ class FactTable:
         base = self.spark.read.parquet(f"{self.path}/{loads[0][1]}").select(*self.columns)
         if len(loads) == 1:
             return base
-        later = (
-            self.spark.read.option("basePath", self.path)
-            .parquet(*(f"{self.path}/{entry[1]}" for entry in loads[1:]))
-        )
-        if len(loads) > 2:  # a single load has each key once
-            later = top_rows(later.repartition(KEY), [KEY], [F.col("load_seq").desc()])
-        return upsert_by_key(base, later.select(*self.columns))
+        if len(loads) == 2:  # a single load has each key once
+            return upsert_by_key(base, self._stored(loads[1:]).select(*self.columns))
+        mostly_later = sum(entry[5] for entry in loads[1:]) > loads[0][5]
+        newest = _newest_load(self._stored(loads if mostly_later else loads[1:])).select(*self.columns)
+        return newest if mostly_later else upsert_by_key(base, newest)
+
+    def _holds_time(self, time: dt.datetime) -> bool:
+        """Whether a live row has this timestamp. Only the keys that ever had it are looked up, which are few."""
+        rows = self._stored([entry for entry in self.loads() if entry[4] or entry[5]])
+        at_time = F.col(TS) == F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+        keys = rows.where(at_time).select(F.col(KEY).alias("__k")).distinct()
+        hits = rows.join(F.broadcast(keys), rows[KEY].eqNullSafe(keys["__k"]), "left_semi")
+        return not _newest_load(hits.select(KEY, TS, "load_seq")).where(at_time).isEmpty()
 
     def sql(self) -> str:
         """The live fact as a SQL query over the stored files, for a view by name."""
@@ -207,10 +229,9 @@ class FactTable:
         entry = (seq, folder, datetime.now(timezone.utc), max(marks, default=None), full, stats["rows"])
         self._live = [entry] if full else [*live, entry]
         if replaces_newest and stats["rows"] and stats["watermark"] != entry[3]:
-            # Corrections may have moved the newest row back. Only files with rows of its time can tell.
-            live = self.read()
-            if live.where(F.col(TS) == F.lit(entry[3].isoformat(sep=" ")).cast("timestamp_ntz")).isEmpty():
-                entry = (*entry[:3], live.agg(F.max(TS)).first()[0], *entry[4:])
+            # Corrections may have moved the newest row back.
+            if not self._holds_time(entry[3]):
+                entry = (*entry[:3], self.read().agg(F.max(TS)).first()[0], *entry[4:])
                 self._live[-1] = entry
         if self._pending is not None:
             self._pending.append(entry)

@@ -25,7 +25,7 @@ from ledgerlake.operators import marts
 from ledgerlake.operators import standardize as std
 from ledgerlake.operators.dedupe import dedupe_latest
 from ledgerlake.operators.incremental import FactTable
-from ledgerlake.schemas import FACT_COLUMNS, INGESTED_AT
+from ledgerlake.schemas import FACT_COLUMNS, INGESTED_AT, SOURCE_FILE
 from ledgerlake.sources.tables import TableStore
 
 BATCH = "__batch"
@@ -54,8 +54,9 @@ def enriched_batches(spark, transactions: DataFrame, merchants: DataFrame, batch
     for v, m in enumerate(merchant_times, start=1):
         known = std.silver_merchants(merchants.where(F.col(INGESTED_AT) <= instant(m))).withColumn(VERSION, F.lit(v))
         versions = known if versions is None else versions.unionByName(known)
+    # The source file ranks last among equal loads, and the fact has no use for it.
     per_batch = (
-        std.standardize_transactions(dedupe_latest(transactions, ["transaction_id", INGESTED_AT]))
+        std.standardize_transactions(dedupe_latest(transactions.drop(SOURCE_FILE), ["transaction_id", INGESTED_AT]))
         .withColumn("__micros", micros(INGESTED_AT))
         .join(F.broadcast(batch_map), "__micros")
     )
@@ -74,7 +75,8 @@ def enriched_batches(spark, transactions: DataFrame, merchants: DataFrame, batch
             F.col("is_foreign").alias("merchant_is_foreign"),
         )
         enriched = staged.join(attrs, ["merchant_id", VERSION], "left")
-    return enriched.select(*FACT_COLUMNS, BATCH)
+    # In order of their ids, rows take less room in the files of their batch.
+    return enriched.select(*FACT_COLUMNS, BATCH).sortWithinPartitions(BATCH, "transaction_id")
 
 
 def replay_batches(

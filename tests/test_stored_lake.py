@@ -73,6 +73,24 @@ def test_a_repaired_fact_equals_the_rebuilt_one(spark, tmp_path):
     assert _same(FactTable(spark, fact.path, rebuilt.columns).read(), rebuilt)
 
 
+def test_facts_dealt_out_by_key_are_compared_without_another_shuffle(spark, tmp_path):
+    rows = spark.range(9).selectExpr("cast(id as string) transaction_id", "timestamp_ntz'2024-01-01' transaction_timestamp")
+    fact = FactTable(spark, str(tmp_path / "fact"), rows.columns)
+    fact.load_full(rows.limit(1))
+    fact.replace_rows(rows)
+    fact.replace_rows(rows.limit(2))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fact_differences(fact.read(), rows.repartition("transaction_id"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One shuffle deals out each table, and the join needs none.
+    assert plan.count("Exchange hashpartitioning(") == 2
+
+
 def test_chains_of_shared_contacts_form_one_group(spark):
     # Made-up customers: a-b share an email, b-c a phone; d and e share only empty values.
     customers = spark.createDataFrame(
