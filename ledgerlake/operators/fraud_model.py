@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.risk import SIGNALS, account_spend_baseline_approx, signal_columns
+from ledgerlake.sources.tables import stored
 
 TS = "transaction_timestamp"
 FEATURES = (*SIGNALS, "merchant_risk", "relative_amount")
@@ -67,12 +68,18 @@ def from_then_on(fact: DataFrame, start: dt.datetime) -> DataFrame:
 
 
 def train_fraud_model(fact: DataFrame) -> FraudModel:
-    """Fit a model to the labelled rows of ``fact``; without any, this fails."""
+    """Fit a model to the labelled rows of ``fact``; without any, this fails.
+
+    Fitting passes over its rows several times. They are stored with their features first, so that the transactions
+    are joined with the usual amounts, and shuffled for it, only once.
+    """
     labelled = fact.where(F.col("is_fraud").isNotNull())
     if labelled.isEmpty():
         raise ValueError("no transaction is labelled, so there is nothing to learn from")
-    baselines = account_spend_baseline_approx(fact).select("account_id", F.col("baseline_approx").alias("baseline"))
-    rows = _features(labelled, baselines).select(*FEATURES, F.col("is_fraud").cast("double").alias("label"))
+    usual = account_spend_baseline_approx(fact).select("account_id", F.col("baseline_approx").alias("baseline"))
+    baselines = stored(usual, "fraud-model-baselines")
+    rows = stored(_features(labelled, baselines).select(*FEATURES, F.col("is_fraud").cast("double").alias("label")),
+                  "fraud-model-rows")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     fitted = LogisticRegression(maxIter=100, regParam=1e-5, family="binomial").fit(vectors.select("features", "label"))
     return FraudModel({"base": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.tolist()))}, baselines)

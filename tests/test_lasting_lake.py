@@ -175,3 +175,13 @@ def test_the_fraud_model_scores_unseen_transactions(spark, tmp_path):
     assert 2 / 3 <= rows.fraud_prob.mean() / labels.mean() <= 1.5
     with pytest.raises(ValueError, match="labelled"):
         fraud_model.train_fraud_model(known.limit(0))
+
+
+def test_the_fraud_model_is_fitted_without_joining_its_rows_again(spark, monkeypatch):
+    fitted = []
+    fit = fraud_model.LogisticRegression.fit
+    monkeypatch.setattr(fraud_model.LogisticRegression, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    fraud_model.train_fraud_model(Layers.from_folder(spark, data_dir("sf0.001")).fact)
+    (rows,) = fitted
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan and not rows.isEmpty()
